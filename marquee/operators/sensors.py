@@ -17,8 +17,8 @@ from marquee.functions.uuids import is_uuid, time_uuid_timestamp
 # bare fraction), optional exponent. NaN, Infinity and '20,5' do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Exact decimal type for averaging payload values: 36 integer and 2 fraction digits.
-PAYLOAD_DECIMAL = "decimal(38,2)"
+# Exact decimal type for averaging payload values: 34 integer and 4 fraction digits.
+PAYLOAD_DECIMAL = "decimal(38,4)"
 
 
 def _fields(value: Column):
@@ -69,38 +69,46 @@ def parse_with_decimal(messages: DataFrame) -> DataFrame:
     )
 
 
-def half_up_mean(total_hundredths: Column, n: Column) -> Column:
-    """floor(mean + 0.5) of an exact integer total in hundredths over n, back in units.
+def half_up_mean(total: Column, n: Column) -> Column:
+    """floor(100 * total / n + 0.5) / 100 for an exact decimal ``total`` and n > 0.
 
-    ``total_hundredths`` is a long or an integral decimal; n > 0.
+    The quotient is formed with an exact floor division of decimals, so a
+    mean of -0.125 gives -0.12 and 20.335 gives 20.34 whatever n is.
     """
-    num = F.lit(2) * total_hundredths + n
+    num = F.lit(200) * total + n
     den = F.lit(2) * n
     q = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
-    return (q.cast("double") / F.lit(100.0))
+    return (q * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(38,2)").cast("double")
 
 
 def sensor_averages(readings: DataFrame) -> DataFrame:
     """Per sensor: readings with a usable temperature and their mean rounded half up to 0.01.
 
-    Each stored double is taken as its two-decimal value and summed exactly in
-    hundredths, so -0.125 rounds to -0.12 and 20.335 to 20.34.
+    Each stored double is taken as its two-decimal value and summed exactly as
+    a decimal; NULL and NaN temperatures are not counted.
     """
     usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
-    cents = F.when(usable, (F.col("temperature").cast("decimal(38,2)") * 100).cast("decimal(38,0)"))
-    grouped = readings.groupBy("sensorid").agg(
-        F.count(cents).alias("n"), F.sum(cents).alias("_total")
-    )
-    return grouped.select(
-        "sensorid", "n", F.when(F.col("n") > 0, half_up_mean(F.col("_total"), F.col("n"))).alias("avg_temperature")
+    value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
+    grouped = readings.groupBy("sensorid").agg(F.count(value).alias("n"), F.sum(value).alias("_total"))
+    avg = F.when(F.col("n") > 0, half_up_mean(F.col("_total"), F.col("n")))
+    return grouped.select("sensorid", "n", avg.alias("avg_temperature"))
+
+
+def message_totals(parsed: DataFrame) -> DataFrame:
+    """Per sensor: valid message count and the exact decimal sum of payload values."""
+    return parsed.groupBy("sensorid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temperature_dec").alias("total")
     )
 
 
+def averages_from_totals(totals: DataFrame) -> DataFrame:
+    """(sensorid, n, avg_temperature) from per-sensor counts and exact totals."""
+    return totals.select("sensorid", "n", half_up_mean(F.col("total"), F.col("n")).alias("avg_temperature"))
+
+
 def message_averages(parsed: DataFrame) -> DataFrame:
     """Per sensor: valid message count and mean payload value rounded half up to 0.01."""
-    cents = (F.col("temperature_dec") * 100).cast("decimal(38,0)")
-    grouped = parsed.groupBy("sensorid").agg(F.count(F.lit(1)).alias("n"), F.sum(cents).alias("_total"))
-    return grouped.select("sensorid", "n", half_up_mean(F.col("_total"), F.col("n")).alias("avg_temperature"))
+    return averages_from_totals(message_totals(parsed))
 
 
 def reading_times(readings: DataFrame) -> DataFrame:

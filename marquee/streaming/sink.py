@@ -1,0 +1,47 @@
+"""An idempotent micro-batch sink on plain Parquet folders.
+
+Each micro-batch becomes one folder ``<table>/batch_id=N``. It is written to a
+fresh attempt folder under ``<table>/_attempts`` and then renamed into place,
+so readers see a batch whole or not at all. A batch whose folder already
+exists was committed before; when Spark replays it after a restart the sink
+leaves it as it is, so a replay adds and loses nothing and the first
+commit's generated values (times, reading ids) stay.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def batch_folder(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/batch_id={batch_id}"
+
+
+def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    target, fs = _fs_path(spark, batch_folder(table, batch_id))
+    return bool(fs.exists(target))
+
+
+def publish_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int) -> bool:
+    """Write ``df`` as batch ``batch_id`` of ``table`` unless it is already there.
+
+    Returns True when this call committed the batch.
+    """
+    if is_committed(spark, table, batch_id):
+        return False
+    attempt = f"{table.rstrip('/')}/_attempts/batch_id={batch_id}-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    source, fs = _fs_path(spark, attempt)
+    target, _ = _fs_path(spark, batch_folder(table, batch_id))
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not publish micro-batch {batch_id} of {table}")
+    return True
