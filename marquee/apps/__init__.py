@@ -1,0 +1 @@
+"""Command-line applications: ``python -m marquee.apps.<name> --help``."""

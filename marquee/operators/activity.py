@@ -172,3 +172,26 @@ def genre_mean_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         "n_ratings",
         F.try_divide(F.col("_sum"), F.col("n_ratings")).alias("avg_rating"),
     )
+
+
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Current ratings per star value, with each value's share of all ratings.
+
+    The whole-frame sum runs over at most ten rows, one per star value.
+    """
+    from pyspark.sql import Window
+
+    counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.select("rating", "n", (F.col("n") / total).alias("share")).orderBy("rating")
+
+
+def top_tags(tags: DataFrame, k: int | None = None) -> DataFrame:
+    """Tag texts by number of tag rows, with distinct movies and users; most used first."""
+    counted = tags.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("movieid").alias("n_movies"),
+        F.count_distinct("userid").alias("n_users"),
+    )
+    ordered = counted.orderBy(F.col("n").desc(), F.col("tag").asc())
+    return ordered if k is None else ordered.limit(k)

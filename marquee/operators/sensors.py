@@ -130,3 +130,13 @@ def stamp_readings(parsed: DataFrame) -> DataFrame:
         F.current_timestamp().alias("time"),
         F.expr("uuid()").alias("reading_id"),
     )
+
+
+def daily_averages(readings: DataFrame) -> DataFrame:
+    """Per sensor and UTC day of the reading's time UUID: usable readings and their rounded mean."""
+    timed = reading_times(readings).withColumn("day", F.to_date("time"))
+    usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
+    value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
+    grouped = timed.groupBy("sensorid", "day").agg(F.count(value).alias("n"), F.sum(value).alias("_total"))
+    avg = F.when(F.col("n") > 0, half_up_mean(F.col("_total"), F.col("n")))
+    return grouped.select("sensorid", "day", "n", avg.alias("avg_temperature"))

@@ -164,3 +164,30 @@ def tags_of_movie(spark: SparkSession, root: str, movieid: int = 318, table: str
 
 
 TAGS_OF_MOVIE_SQL = _T + 'SELECT userid, tag, "time" FROM tags WHERE movieid = 318'
+
+
+def rejected_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tag-log rows the load rejects because the tag or the time is missing."""
+    return tg.rejected_tags(read_raw(spark, root, "tag_log"))
+
+
+REJECTED_TAGS_SQL = """SELECT userid, movieid, tag, "time", CASE WHEN tag IS NULL THEN 'null_tag' ELSE 'null_time' END AS reason
+FROM tag_log WHERE tag IS NULL OR "time" IS NULL"""
+
+
+def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Current ratings per star value and each value's share."""
+    return act.rating_histogram(inputs.ratings(spark, root))
+
+
+RATING_HISTOGRAM_SQL = _R + """SELECT rating, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ratings GROUP BY rating ORDER BY rating"""
+
+
+def top_tags(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
+    """Tag texts by number of tag rows, with how many movies and users carry them."""
+    return act.top_tags(inputs.tags(spark, root), k)
+
+
+TOP_TAGS_SQL = _T + """SELECT tag, count(*) AS n, count(DISTINCT movieid) AS n_movies, count(DISTINCT userid) AS n_users
+FROM tags GROUP BY tag ORDER BY n DESC, tag"""

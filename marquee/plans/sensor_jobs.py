@@ -88,6 +88,25 @@ SELECT sensorid, CAST(epoch_ms((t - ((t % 10000) + 10000) % 10000) // 10000) AS
 FROM ticks"""
 
 
+def sensor_daily_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and UTC day of its readings: usable readings and mean, rounded half up."""
+    return sn.daily_averages(read_raw(spark, root, "sensor_readings"))
+
+
+SENSOR_DAILY_AVERAGES_SQL = """WITH ticks AS (
+  SELECT sensorid, temperature,
+         CAST('0x' || substr("time", 16, 3) || substr("time", 10, 4) || substr("time", 1, 8) AS BIGINT)
+           - 122192928000000000 AS t
+  FROM sensor_readings
+), days AS (
+  SELECT sensorid, CAST(epoch_ms((t - ((t % 10000) + 10000) % 10000) // 10000) AS DATE) AS day,
+         CASE WHEN temperature IS NOT NULL AND NOT isnan(temperature) THEN CAST(temperature AS DECIMAL(38,2)) END AS v
+  FROM ticks
+), totals AS (SELECT sensorid, day, count(v) AS n, sum(v) AS total FROM days GROUP BY sensorid, day),
+parts AS (SELECT sensorid, day, n, CAST(200 * total + n AS DECIMAL(38,2)) AS x, 2 * n AS d FROM totals)
+SELECT sensorid, day, n, CASE WHEN n > 0 THEN """ + _HALF_UP + """ END AS avg_temperature FROM parts"""
+
+
 def _message_stream(spark: SparkSession, root: str) -> DataFrame:
     from marquee.streaming.sensor_stream import read_messages
 

@@ -28,6 +28,8 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
