@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.numbers import floor_div
 from marquee.functions.text import trim_ascii_whitespace
 from marquee.functions.uuids import is_uuid, time_uuid_timestamp
 
@@ -134,7 +135,9 @@ def stamp_readings(parsed: DataFrame) -> DataFrame:
 
 def daily_averages(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC day of the reading's time UUID: usable readings and their rounded mean."""
-    timed = reading_times(readings).withColumn("day", F.to_date("time"))
+    millis_per_day = F.lit(86_400_000)
+    utc_day = F.date_from_unix_date(floor_div(F.unix_millis("time"), millis_per_day).cast("int"))
+    timed = reading_times(readings).withColumn("day", utc_day)
     usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
     value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
     grouped = timed.groupBy("sensorid", "day").agg(F.count(value).alias("n"), F.sum(value).alias("_total"))
