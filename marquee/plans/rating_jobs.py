@@ -90,11 +90,13 @@ def ratings_by_movie_table(spark: SparkSession, root: str, out: str | None = Non
 RATINGS_BY_MOVIE_TABLE_SQL = _R + 'SELECT movieid, userid, rating, "time" FROM ratings'
 
 
-def load_tags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def load_tags(
+    spark: SparkSession, root: str, out: str | None = None, rejects: str | None = None
+) -> DataFrame:
     """Load every tag file: quarantine rows without tag or time, keep each occurrence once, store by user."""
     base = out or work_dir(spark, "tags")
     log = read_raw(spark, root, "tag_log")
-    tg.rejected_tags(log).write.parquet(f"{base}-rejects")
+    tg.rejected_tags(log).write.parquet(rejects or f"{base}-rejects")
     return write_version(spark, tg.tag_rows(log), base, TAGS_KEY)
 
 

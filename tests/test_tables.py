@@ -82,3 +82,22 @@ def test_ranking_file_read_keeps_order_across_splits(spark, tmp_path):
         assert back.count() == 60000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_warehouse_tables_feed_the_same_analytics(spark, tmp_path):
+    from marquee.operators import rankings
+    from marquee.plans import analytics, inputs
+    from marquee.plans.warehouse import build_warehouse
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.01")
+    wh = build_warehouse(spark, root, str(tmp_path / "wh"))
+    stored = rankings.best_rated_movies(wh.movies_df(spark), wh.ratings_df(spark), min_votes=50).collect()
+    derived = analytics.best_rated_movies(spark, root).collect()
+    assert stored == derived
+    by_movie = wh.ratings_df(spark, by="movie")
+    assert sorted(map(tuple, by_movie.select("userid", "movieid", "rating", "time").collect())) == sorted(
+        map(tuple, inputs.ratings(spark, root).collect())
+    )
+    lookup = by_movie.where("movieid = 318")
+    assert "EqualTo(movieid,318)" in lookup._jdf.queryExecution().executedPlan().toString()
