@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import catalog as cat
 from marquee.plans import inputs
 from marquee.plans.oracle_views import MOVIES_CTE, with_ctes
-from marquee.schemas import MOVIES_KEY
+from marquee.schemas import MOVIES, MOVIES_KEY
 from marquee.session import work_dir
 from marquee.sources.store import upsert, write_version
 from marquee.sources.tables import read_raw
@@ -24,7 +24,7 @@ def load_movie_catalog(spark: SparkSession, root: str, stored: str | None = None
     """
     movies = cat.normalize_movies(read_raw(spark, root, "movies_raw"))
     if stored is not None:
-        movies = upsert(spark.read.parquet(stored).select(*movies.columns), movies, MOVIES_KEY)
+        movies = upsert(spark.read.schema(MOVIES).parquet(stored), movies, MOVIES_KEY)
     return write_version(spark, movies, out or work_dir(spark, "movies"), MOVIES_KEY)
 
 

@@ -1,8 +1,8 @@
 """DuckDB definitions of the derived inputs, as common table expressions.
 
 They state in plain SQL what the catalog, current-rating and tag-row
-operators compute, over views named after the raw tables. The per-query
-reference queries beside each job are built from them.
+operators compute, over views named after the raw tables. The DuckDB
+statements beside each job are built from them.
 """
 
 # Characters <= U+0020 at either end of a title.

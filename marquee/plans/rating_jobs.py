@@ -10,7 +10,7 @@ from marquee.operators import ratings as rt
 from marquee.operators import tags as tg
 from marquee.plans import inputs
 from marquee.plans.oracle_views import RATINGS_CTE, TAGS_CTE, VALID_RATING, with_ctes
-from marquee.schemas import RATINGS_KEY, TAGS_KEY
+from marquee.schemas import RATINGS, RATINGS_KEY, TAGS_KEY
 from marquee.session import work_dir
 from marquee.sources.store import upsert, write_clustered, write_version
 from marquee.sources.tables import lookup_by_key, read_raw
@@ -33,7 +33,7 @@ def load_ratings(
     rt.rejected_ratings(log).write.parquet(rejects or f"{base}-rejects")
     current = rt.current_ratings(log)
     if stored is not None:
-        current = upsert(spark.read.parquet(stored).select(*current.columns), current, RATINGS_KEY)
+        current = upsert(spark.read.schema(RATINGS).parquet(stored), current, RATINGS_KEY)
     return write_version(spark, current, base, RATINGS_KEY)
 
 
@@ -69,7 +69,7 @@ def merge_rating_batch(
         write_clustered(before, stored, RATINGS_KEY)
     incoming = log.where(F.col("load_batch") == F.lit(b))
     rt.rejected_ratings(incoming).write.parquet(f"{base}-rejects")
-    merged = rt.merge_rating_batch(spark.read.parquet(stored), incoming)
+    merged = rt.merge_rating_batch(spark.read.schema(RATINGS).parquet(stored), incoming)
     return write_version(spark, merged, base, RATINGS_KEY)
 
 

@@ -39,4 +39,4 @@ def write_version(
 ) -> DataFrame:
     """Write ``df`` as a new table version at ``path`` and return a scan of it."""
     write_clustered(df, path, cluster_by)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
