@@ -195,3 +195,18 @@ def top_tags(tags: DataFrame, k: int | None = None) -> DataFrame:
     )
     ordered = counted.orderBy(F.col("n").desc(), F.col("tag").asc())
     return ordered if k is None else ordered.limit(k)
+
+
+def rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per UTC calendar year of the rating time: current ratings, distinct raters, mean rating.
+
+    The year comes from the epoch day, so it does not depend on the session
+    time zone; ratings without a time form the row with a NULL year.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / F.lit(86400)).cast("int"))
+    dated = ratings.withColumn("year", F.year(day))
+    return dated.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("userid").alias("n_users"),
+        F.avg("rating").alias("avg_rating"),
+    ).orderBy(F.col("year").asc_nulls_first())

@@ -270,7 +270,7 @@ def export_most_rated(spark: SparkSession, root: str, path: str | None = None) -
     """Write the most-rated ranking as one '(movieid,title)' text file; return its lines with ranks."""
     lines = ranking_file.ranking_lines(most_rated_ranking(spark, root))
     ranking_file.write_ranking_file(lines, path or work_dir(spark, "most-rated"))
-    return lines
+    return lines.orderBy("rank")
 
 
 EXPORT_MOST_RATED_SQL = MOST_RATED_MOVIES_SQL.replace(
@@ -286,7 +286,7 @@ def read_ranking_file(spark: SparkSession, root: str, path: str | None = None) -
         ensure_checkpoint_dir(spark)
         path = work_dir(spark, "most-rated")
         export_most_rated(spark, root, path)
-    return ranking_file.read_ranking_file(spark, path)
+    return ranking_file.read_ranking_file(spark, path).orderBy("rank")
 
 
 READ_RANKING_FILE_SQL = MOST_RATED_MOVIES_SQL.replace(

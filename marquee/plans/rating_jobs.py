@@ -193,3 +193,13 @@ def top_tags(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
 
 TOP_TAGS_SQL = _T + """SELECT tag, count(*) AS n, count(DISTINCT movieid) AS n_movies, count(DISTINCT userid) AS n_users
 FROM tags GROUP BY tag ORDER BY n DESC, tag"""
+
+
+def rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Current ratings, raters and mean rating per UTC year in which the ratings were given."""
+    return act.rating_trend(inputs.ratings(spark, root))
+
+
+RATING_TREND_SQL = _R + """SELECT CAST(year(timezone('UTC', "time")) AS INTEGER) AS year, count(*) AS n_ratings,
+       count(DISTINCT userid) AS n_users, avg(rating) AS avg_rating
+FROM ratings GROUP BY 1 ORDER BY 1 NULLS FIRST"""
