@@ -138,3 +138,30 @@ def test_global_rank_matches_sorted_order(spark):
     got = sorted((r["rank"], r.score, r.id) for r in ranked)
     assert [(s, i) for _, s, i in got] == expected
     assert [r for r, _, _ in got] == list(range(1, 5001))
+
+
+def test_equal_means_and_counts_break_ties_on_lower_id(spark):
+    movies = spark.createDataFrame(
+        [(m, f"M{m}", [], 2000) for m in (5, 3, 9)], "movieid long, title string, genres array<string>, year int"
+    )
+    ratings = spark.createDataFrame(
+        [(u, m, 4.0) for m in (5, 3, 9) for u in range(3)], "userid long, movieid long, rating double"
+    )
+    assert [r.movieid for r in rk.best_rated_movies(movies, ratings, min_votes=1).collect()] == [3, 5, 9]
+    assert [r.movieid for r in rk.worst_rated_movies(movies, ratings, min_votes=1).collect()] == [3, 5, 9]
+    assert [r.movieid for r in rk.best_rated_movies(movies, ratings, min_votes=1, k=2).collect()] == [3, 5]
+    rated = ratings.select("userid", "movieid")
+    assert [r.movieid for r in rk.most_rated_movies(movies, rated).collect()] == [3, 5, 9]
+    assert [tuple(r) for r in rk.top_raters(rated, k=None).collect()] == [(0, 3), (1, 3), (2, 3)]
+
+
+def test_empty_inputs_give_null_ratios(spark):
+    empty_ratings = spark.createDataFrame([], "userid long, movieid long, rating double, time timestamp")
+    per_user = act.ratings_per_user(empty_ratings.select("userid", "movieid")).first()
+    assert (per_user.n_ratings, per_user.n_users, per_user.per_user) == (0, 0, None)
+    mean = act.global_mean_rating(empty_ratings).first()
+    assert (mean.avg_rating, mean.avg_truncated) == (None, None)
+    empty_movies = spark.createDataFrame([], "movieid long, title string, genres array<string>, year int")
+    share = cat.period_share(empty_movies).first()
+    assert (share.n_period, share.n_all, share.share) == (0, 0, None)
+    assert cat.year_shares(empty_movies).count() == 0
