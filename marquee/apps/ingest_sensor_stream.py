@@ -11,7 +11,7 @@ from marquee.streaming import sensor_stream as ss
 
 def main(argv=None) -> None:
     p = parser(__doc__)
-    p.add_argument("--file-name", default="sensor_messages.parquet", help="file name glob inside --tables")
+    p.add_argument("--file-name", default=None, help="only read files of this name (a glob) inside --tables")
     p.add_argument("--format", default="parquet", help="format of the delivered message files")
     p.add_argument("--out", required=True, help="base folder for readings, rejects, counts and checkpoint")
     p.add_argument("--trigger", default=ss.DEFAULT_TRIGGER, help="micro-batch interval")

@@ -18,8 +18,9 @@ from marquee.functions.uuids import is_uuid, time_uuid_timestamp
 # bare fraction), optional exponent. NaN, Infinity and '20,5' do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Exact decimal type for averaging payload values: 34 integer and 4 fraction digits.
-PAYLOAD_DECIMAL = "decimal(38,4)"
+# Exact decimal type for payload values: 34 integer and 4 fraction digits.
+PAYLOAD_SCALE = 4
+PAYLOAD_DECIMAL = f"decimal(38,{PAYLOAD_SCALE})"
 
 
 def _fields(value: Column):
@@ -70,41 +71,62 @@ def parse_with_decimal(messages: DataFrame) -> DataFrame:
     )
 
 
-def half_up_mean(total: Column, n: Column) -> Column:
-    """floor(100 * total / n + 0.5) / 100 for an exact decimal ``total`` and n > 0.
+def mean_parts(value: Column, scale: int):
+    """Split a decimal with ``scale`` fraction digits into its floor and its fraction in 10**-scale units.
 
-    The quotient is formed with an exact floor division of decimals, so a
-    mean of -0.125 gives -0.12 and 20.335 gives 20.34 whatever n is.
+    Summing the floors as decimal(38,0) and the fractions as a long keeps the
+    totals exact with 38 whole digits of headroom.
     """
-    num = F.lit(200) * total + n
-    den = F.lit(2) * n
-    q = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
-    return (q * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(38,2)").cast("double")
+    whole = F.floor(value).cast("decimal(38,0)")
+    fraction = ((value - whole) * F.lit(10**scale)).cast("long")
+    return whole, fraction
+
+
+def half_up_mean(whole_total: Column, fraction_total: Column, n: Column, scale: int) -> Column:
+    """floor(100 * mean + 0.5) / 100 of values summed exactly by ``mean_parts``; n > 0.
+
+    With W = a * n + b (0 <= b < n), the mean is a + (b + fraction_total / unit) / n,
+    so the rounding needs an exact decimal floor division for ``a`` and long
+    arithmetic on the small remainder only. -0.125 gives -0.12 and 20.335 gives 20.34.
+    """
+    unit = 10**scale
+    b = F.pmod(whole_total, n)
+    a = ((whole_total - b) / n).cast("decimal(38,0)")
+    num = F.lit(200) * (b.cast("long") * F.lit(unit) + fraction_total) + n * F.lit(unit)
+    rest = floor_div(num, F.lit(2 * unit) * n)
+    q = a * F.lit(100) + rest
+    return (q.cast("decimal(38,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(38,2)").cast("double")
+
+
+def _exact_mean_aggs(value: Column, scale: int):
+    whole, fraction = mean_parts(value, scale)
+    return F.sum(whole).alias("whole_total"), F.sum(fraction).alias("fraction_total")
 
 
 def sensor_averages(readings: DataFrame) -> DataFrame:
     """Per sensor: readings with a usable temperature and their mean rounded half up to 0.01.
 
-    Each stored double is taken as its two-decimal value and summed exactly as
-    a decimal; NULL and NaN temperatures are not counted.
+    Each stored double is taken as its two-decimal value and summed exactly;
+    NULL and NaN temperatures are not counted.
     """
     usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
     value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
-    grouped = readings.groupBy("sensorid").agg(F.count(value).alias("n"), F.sum(value).alias("_total"))
-    avg = F.when(F.col("n") > 0, half_up_mean(F.col("_total"), F.col("n")))
+    grouped = readings.groupBy("sensorid").agg(F.count(value).alias("n"), *_exact_mean_aggs(value, 2))
+    avg = F.when(F.col("n") > 0, half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"), 2))
     return grouped.select("sensorid", "n", avg.alias("avg_temperature"))
 
 
 def message_totals(parsed: DataFrame) -> DataFrame:
-    """Per sensor: valid message count and the exact decimal sum of payload values."""
+    """Per sensor: valid message count and the exact sum of payload values, in two parts."""
     return parsed.groupBy("sensorid").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("temperature_dec").alias("total")
+        F.count(F.lit(1)).alias("n"), *_exact_mean_aggs(F.col("temperature_dec"), PAYLOAD_SCALE)
     )
 
 
 def averages_from_totals(totals: DataFrame) -> DataFrame:
     """(sensorid, n, avg_temperature) from per-sensor counts and exact totals."""
-    return totals.select("sensorid", "n", half_up_mean(F.col("total"), F.col("n")).alias("avg_temperature"))
+    avg = half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"), PAYLOAD_SCALE)
+    return totals.select("sensorid", "n", avg.alias("avg_temperature"))
 
 
 def message_averages(parsed: DataFrame) -> DataFrame:
@@ -140,6 +162,6 @@ def daily_averages(readings: DataFrame) -> DataFrame:
     timed = reading_times(readings).withColumn("day", utc_day)
     usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
     value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
-    grouped = timed.groupBy("sensorid", "day").agg(F.count(value).alias("n"), F.sum(value).alias("_total"))
-    avg = F.when(F.col("n") > 0, half_up_mean(F.col("_total"), F.col("n")))
+    grouped = timed.groupBy("sensorid", "day").agg(F.count(value).alias("n"), *_exact_mean_aggs(value, 2))
+    avg = F.when(F.col("n") > 0, half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"), 2))
     return grouped.select("sensorid", "day", "n", avg.alias("avg_temperature"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import sensors as sn
-from marquee.session import work_dir
+from marquee.session import table_path, work_dir
 from marquee.sources.tables import read_raw
 
 _FIELDS = r"""fields AS (
@@ -108,9 +108,9 @@ SELECT sensorid, day, n, CASE WHEN n > 0 THEN """ + _HALF_UP + """ END AS avg_te
 
 
 def _message_stream(spark: SparkSession, root: str) -> DataFrame:
-    from marquee.streaming.sensor_stream import read_messages
+    from marquee.streaming.sensor_stream import read_message_table
 
-    return read_messages(spark, root, file_name="sensor_messages.parquet")
+    return read_message_table(spark, table_path(root, "sensor_messages"))
 
 
 def ingest_sensor_stream(

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from marquee.operators import sensors as sn
 from marquee.schemas import READINGS, SENSOR_MESSAGES
+from marquee.sources.paths import exists, is_directory
 from marquee.streaming.sink import publish_batch
 
 DEFAULT_TRIGGER = "500 milliseconds"
@@ -48,6 +49,21 @@ def read_messages(
     return reader.load(path)
 
 
+def read_message_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A stream over one delivered table, given either as a folder of files or as a single file."""
+    if is_directory(spark, path):
+        return read_messages(spark, path, fmt)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return read_messages(spark, parent, fmt, file_name=name)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table written by the stream, or an empty one when no micro-batch has been committed."""
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class SensorTables:
     """Where the ingest job keeps its outputs."""
@@ -103,12 +119,12 @@ def start_ingest(
 
 def stored_readings(spark: SparkSession, tables: SensorTables) -> DataFrame:
     """The sensor table: one row per stored reading, with its micro-batch id."""
-    return spark.read.schema(READINGS).parquet(tables.readings)
+    return _read_or_empty(spark, tables.readings, READINGS)
 
 
 def recorded_batch_counts(spark: SparkSession, tables: SensorTables) -> DataFrame:
     """The row counts the ingest job recorded, one row per committed micro-batch."""
-    return spark.read.schema("n long, batch_id long").parquet(tables.counts).select("batch_id", "n")
+    return _read_or_empty(spark, tables.counts, "n long, batch_id long").select("batch_id", "n")
 
 
 def batch_counts(readings: DataFrame) -> DataFrame:
@@ -150,8 +166,9 @@ def start_running_averages(
 
 def running_averages(spark: SparkSession, table: str) -> DataFrame:
     """The latest state of each sensor: count and mean rounded half up to 0.01."""
-    updates = spark.read.schema("sensorid string, n long, total decimal(38,4), batch_id long").parquet(table)
+    schema = "sensorid string, n long, whole_total decimal(38,0), fraction_total long, batch_id long"
+    updates = _read_or_empty(spark, table, schema)
     latest = updates.groupBy("sensorid").agg(
-        F.max_by(F.struct("n", "total"), "batch_id").alias("s")
+        F.max_by(F.struct("n", "whole_total", "fraction_total"), "batch_id").alias("s")
     )
-    return sn.averages_from_totals(latest.select("sensorid", "s.n", "s.total"))
+    return sn.averages_from_totals(latest.select("sensorid", "s.n", "s.whole_total", "s.fraction_total"))

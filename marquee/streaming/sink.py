@@ -14,11 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from marquee.sources.paths import exists, hadoop_path
 
 
 def batch_folder(table: str, batch_id: int) -> str:
@@ -26,8 +22,7 @@ def batch_folder(table: str, batch_id: int) -> str:
 
 
 def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    target, fs = _fs_path(spark, batch_folder(table, batch_id))
-    return bool(fs.exists(target))
+    return exists(spark, batch_folder(table, batch_id))
 
 
 def publish_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int) -> bool:
@@ -39,8 +34,8 @@ def publish_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int)
         return False
     attempt = f"{table.rstrip('/')}/_attempts/batch_id={batch_id}-{uuid.uuid4().hex}"
     df.write.parquet(attempt)
-    source, fs = _fs_path(spark, attempt)
-    target, _ = _fs_path(spark, batch_folder(table, batch_id))
+    source, fs = hadoop_path(spark, attempt)
+    target, _ = hadoop_path(spark, batch_folder(table, batch_id))
     fs.mkdirs(target.getParent())
     if not fs.rename(source, target):
         raise RuntimeError(f"could not publish micro-batch {batch_id} of {table}")

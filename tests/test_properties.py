@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from decimal import Decimal
 import uuid
 from fractions import Fraction
 
@@ -37,10 +38,11 @@ def test_mean_label_is_exact_half_up(spark, pairs):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(1, 10**6)), min_size=1, max_size=40))
-def test_sensor_mean_is_exact_half_up(spark, pairs):
+def test_sensor_mean_is_exact_half_up_from_parts(spark, pairs):
     df = spark.createDataFrame(pairs, "cents long, n long")
-    total = (F.col("cents").cast("decimal(38,2)") / 100).cast("decimal(38,2)")
-    got = [r.avg for r in df.select(sn.half_up_mean(total, F.col("n")).alias("avg")).collect()]
+    whole = F.call_function("div", F.col("cents") - F.pmod("cents", F.lit(100)), F.lit(100)).cast("decimal(38,0)")
+    fraction = F.pmod("cents", F.lit(100))
+    got = [r.avg for r in df.select(sn.half_up_mean(whole, fraction, F.col("n"), 2).alias("avg")).collect()]
     want = [float(half_up_text(Fraction(c, 100 * n))) for c, n in pairs]
     assert got == want
 
@@ -150,3 +152,21 @@ def test_title_normalization_matches_python(spark, titles):
     got = {r.movieid: (r.title, r.year, r.genres) for r in cat.normalize_movies(df).collect()}
     for i, raw in enumerate(titles):
         assert got[i] == (*python_title(raw), ["A", "b"])
+
+
+PAYLOAD_VALUES = st.sampled_from(
+    ["-0.25", "0", "20.33", "19.999", "-40", "85", "123456789012345678901234567890", "1e1", "-7.0001"]
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(PAYLOAD_VALUES, st.integers(0, 3)), min_size=1, max_size=30))
+def test_payload_means_match_fractions(spark, picks):
+    values = [v for v, k in picks for _ in range(k + 1)]
+    sensor = "0d3c6b1e-5a7f-4c2e-9b8d-1f2e3d4c5b6a"
+    rows = [(i, dt.datetime(2026, 1, 1), f"{sensor}|{v}") for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, SENSOR_MESSAGES)
+    row = sn.message_averages(sn.parse_with_decimal(df)).first()
+    exact = sum(Fraction(Decimal(v)) for v in values) / len(values)
+    assert row.n == len(values)
+    assert row.avg_temperature == float(Decimal(half_up_text(exact)))
