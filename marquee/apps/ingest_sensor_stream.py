@@ -19,9 +19,12 @@ def main(argv=None) -> None:
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     args = p.parse_args(argv)
     spark = session(args, "ingest-sensor-stream")
-    messages = ss.read_messages(
-        spark, args.tables, args.format, file_name=args.file_name, max_files_per_trigger=args.max_files_per_trigger
-    )
+    if args.file_name or args.max_files_per_trigger:
+        messages = ss.read_messages(
+            spark, args.tables, args.format, file_name=args.file_name, max_files_per_trigger=args.max_files_per_trigger
+        )
+    else:
+        messages = ss.read_message_table(spark, args.tables, args.format)
     query = ss.start_ingest(messages, ss.SensorTables.under(args.out), args.trigger, args.available_now)
     query.awaitTermination()
 

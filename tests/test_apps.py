@@ -23,3 +23,14 @@ def test_sensor_averages_app(spark, tmp_path):
     out = str(tmp_path / "avg")
     sensor_averages.main(["--tables", data_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_ingest_app_processes_a_message_table_and_stops(spark, tmp_path):
+    from marquee.apps import ingest_sensor_stream
+    from marquee.streaming import sensor_stream as ss
+
+    table = os.path.join(data_dir("sf0.001"), "sensor_messages.parquet")
+    out = str(tmp_path / "sensors")
+    ingest_sensor_stream.main(["--tables", table, "--out", out, "--available-now"])
+    stored = ss.stored_readings(spark, ss.SensorTables.under(out))
+    assert stored.count() > 0 and stored.select("reading_id").distinct().count() == stored.count()
