@@ -1,8 +1,8 @@
 """The temperature topic as a stream: validate, stamp, store, count, average.
 
-Messages arrive as rows with a ``value`` payload ('sensor-uuid|temperature').
-Any Structured Streaming source that yields such rows can feed these jobs;
-here the file source reads delivered Parquet or text files with a declared
+Messages arrive as rows (seq, received, value) with a 'sensor-uuid|temperature'
+payload. Any Structured Streaming source that yields such rows can feed these
+jobs; here the file source reads delivered Parquet files with a declared
 schema. Each micro-batch is validated, stamped with its processing time and
 a unique reading id, and appended to the sensor table; invalid messages go to
 a rejects table and the row count of each micro-batch is recorded.
