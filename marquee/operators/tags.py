@@ -21,6 +21,15 @@ def tag_rows(tag_log: DataFrame) -> DataFrame:
     return tag_log.where(_is_valid_tag_row()).select(*TAGS_KEY).distinct()
 
 
+def tag_occurrences(tag_log: DataFrame) -> DataFrame:
+    """Valid tag-log rows without merging exact repeats.
+
+    Questions about whether a movie or user has any tag row give the same
+    answer on these rows as on ``tag_rows`` and save its four-column shuffle.
+    """
+    return tag_log.where(_is_valid_tag_row()).select(*TAGS_KEY)
+
+
 def rejected_tags(tag_log: DataFrame) -> DataFrame:
     """Tag-log rows without a tag or a time, which cannot be keyed."""
     reason = F.when(F.col("tag").isNull(), F.lit("null_tag")).otherwise(F.lit("null_time"))

@@ -26,7 +26,7 @@ _RATED_CTE = f"rated AS (SELECT DISTINCT userid, movieid FROM rating_log WHERE {
 
 def titles_with_tag(spark: SparkSession, root: str, tag: str = "Oscar (Best Picture)") -> DataFrame:
     """Distinct titles of catalog movies carrying the exact tag."""
-    return act.titles_with_tag(inputs.movies(spark, root), inputs.tags(spark, root), tag)
+    return act.titles_with_tag(inputs.movies(spark, root), inputs.tag_occurrences(spark, root), tag)
 
 
 TITLES_WITH_TAG_SQL = _MT + """SELECT DISTINCT title FROM movies
@@ -41,7 +41,7 @@ def tags_for_title(spark: SparkSession, root: str, title: str) -> DataFrame:
 
 def movies_without_tags(spark: SparkSession, root: str) -> DataFrame:
     """Catalog movies nobody has tagged."""
-    return act.movies_without_tags(inputs.movies(spark, root), inputs.tags(spark, root))
+    return act.movies_without_tags(inputs.movies(spark, root), inputs.tag_occurrences(spark, root))
 
 
 MOVIES_WITHOUT_TAGS_SQL = _MT + "SELECT movieid, title FROM movies WHERE movieid NOT IN (SELECT movieid FROM tags)"
@@ -94,7 +94,7 @@ GLOBAL_MEAN_RATING_SQL = _R + "SELECT avg(rating) AS avg_rating, avg(trunc(ratin
 
 def active_user_count(spark: SparkSession, root: str) -> DataFrame:
     """Users who have both rated and tagged."""
-    return act.active_user_count(inputs.rated(spark, root), inputs.tags(spark, root))
+    return act.active_user_count(inputs.raters(spark, root), inputs.tag_occurrences(spark, root))
 
 
 ACTIVE_USER_COUNT_SQL = with_ctes(_RATED_CTE, TAGS_CTE) + """SELECT count(*) AS n FROM (
