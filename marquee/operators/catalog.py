@@ -102,13 +102,18 @@ def movie_id_by_title(movies: DataFrame, title: str) -> DataFrame:
 
 
 def shared_titles(movies: DataFrame) -> DataFrame:
-    """Normalized titles held by two or more movies, with their ids and distinct years."""
-    grouped = movies.where(F.col("title").isNotNull()).groupBy("title").agg(
+    """Normalized titles held by two or more movies, with their ids and distinct years.
+
+    Titles are counted first, so id arrays are built only for the shared
+    titles rather than for every title of the catalog.
+    """
+    titled = movies.where(F.col("title").isNotNull()).select("title", "movieid", "year")
+    shared = titled.groupBy("title").count().where(F.col("count") >= 2).select("title")
+    return titled.join(shared, "title", "left_semi").groupBy("title").agg(
         F.count(F.lit(1)).alias("n_movies"),
         F.array_sort(F.collect_list("movieid")).alias("movieids"),
         F.array_sort(F.collect_set("year")).alias("years"),
     )
-    return grouped.where(F.col("n_movies") >= 2)
 
 
 def titles_without_year(movies_raw: DataFrame) -> DataFrame:
