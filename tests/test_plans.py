@@ -1,5 +1,7 @@
 """Physical plans: pushdown, pruning, top-k, and no Python in the hot path."""
 
+import re
+
 import pytest
 
 from marquee.plans import analytics, catalog_jobs, rating_jobs, sensor_jobs
@@ -46,3 +48,17 @@ def test_per_movie_aggregation_precedes_the_catalog_join(spark, root):
     text = plan(analytics.most_rated_movies(spark, root))
     assert text.count("HashAggregate") >= 2
     assert "partial_count" in text
+
+
+def test_per_year_leaders_use_hash_aggregates_only(spark, root):
+    df = analytics.top_movie_per_year(spark, root)
+    df.collect()
+    text = plan(df)
+    assert "SortAggregate" not in text and "Window [" not in text
+    assert "ReusedExchange" in text
+
+
+def test_existence_questions_skip_the_tag_dedupe(spark, root):
+    text = plan(analytics.active_user_count(spark, root))
+    assert "hashpartitioning(userid" in text
+    assert re.search(r"hashpartitioning\([^)]*tag#", text) is None
