@@ -108,3 +108,30 @@ def load_batch_report(log: DataFrame) -> DataFrame:
         "n_rejected",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("n_keys", "n_new", "n_replaced")],
     ).orderBy("load_batch")
+
+
+def rating_change_by_batch(log: DataFrame) -> DataFrame:
+    """Per load_batch: keys it replaced, how many changed their star value, and the mean change.
+
+    Each batch's winning row per key (latest time, then highest rating) is
+    compared with the key's winner in its previous batch, which is the current
+    rating just before this batch by the load rule. Windows run per key, over
+    that key's few deliveries.
+    """
+    per_key = Window.partitionBy(*RATINGS_KEY, "load_batch").orderBy(
+        F.col("time").desc_nulls_last(), F.col("rating").desc()
+    )
+    winners = (
+        valid_ratings(log)
+        .repartition(*RATINGS_KEY)
+        .withColumn("_pick", F.row_number().over(per_key))
+        .where(F.col("_pick") == 1)
+    )
+    history = Window.partitionBy(*RATINGS_KEY).orderBy("load_batch")
+    compared = winners.withColumn("_old", F.lag("rating").over(history))
+    replaced = F.col("_old").isNotNull()
+    return compared.groupBy("load_batch").agg(
+        F.count_if(replaced).alias("n_replaced"),
+        F.count_if(replaced & (F.col("rating") != F.col("_old"))).alias("n_changed"),
+        F.avg(F.when(replaced, F.col("rating") - F.col("_old"))).alias("avg_change"),
+    ).orderBy("load_batch")

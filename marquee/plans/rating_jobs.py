@@ -203,3 +203,23 @@ def rating_trend(spark: SparkSession, root: str) -> DataFrame:
 RATING_TREND_SQL = _R + """SELECT CAST(year(timezone('UTC', "time")) AS INTEGER) AS year, count(*) AS n_ratings,
        count(DISTINCT userid) AS n_users, avg(rating) AS avg_rating
 FROM ratings GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+
+def rating_change_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per rating file: replaced keys, how many changed their star value, and the mean change."""
+    return rt.rating_change_by_batch(read_raw(spark, root, "rating_log"))
+
+
+RATING_CHANGE_BY_BATCH_SQL = f"""WITH winners AS (
+  SELECT userid, movieid, load_batch, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY userid, movieid, load_batch
+                                 ORDER BY "time" DESC NULLS LAST, rating DESC) AS rn
+    FROM rating_log WHERE {VALID_RATING}
+  ) AS ranked WHERE rn = 1
+), compared AS (
+  SELECT *, lag(rating) OVER (PARTITION BY userid, movieid ORDER BY load_batch) AS old FROM winners
+)
+SELECT load_batch, count(*) FILTER (WHERE old IS NOT NULL) AS n_replaced,
+       count(*) FILTER (WHERE old IS NOT NULL AND rating <> old) AS n_changed,
+       avg(CASE WHEN old IS NOT NULL THEN rating - old END) AS avg_change
+FROM compared GROUP BY load_batch ORDER BY load_batch"""

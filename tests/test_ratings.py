@@ -95,3 +95,22 @@ def test_rated_keys_match_current_ratings(rating_log):
 
 def test_empty_log(spark):
     assert rt.current_ratings(log_of(spark, [])).count() == 0
+
+
+def test_rating_change_by_batch(spark):
+    log = log_of(
+        spark,
+        [(1, 1, 3.0, 100, 1), (1, 1, 4.0, 50, 2), (1, 1, 4.0, 60, 3), (2, 2, 2.0, 1, 1), (2, 2, 2.0, 1, 3),
+         (3, 3, 1.0, 5, 2), (3, 3, 5.0, None, 3), (3, 3, 2.0, 7, 3)],
+    )
+    rows = {r.load_batch: tuple(r)[1:] for r in rt.rating_change_by_batch(log).collect()}
+    assert rows[1] == (0, 0, None)
+    assert rows[2] == (1, 1, 1.0)
+    assert rows[3] == (3, 1, pytest.approx(1.0 / 3))
+    report = {r.load_batch: r.n_replaced for r in rt.load_batch_report(log).collect()}
+    assert report == {b: v[0] for b, v in rows.items()}
+
+
+def test_rating_change_needs_one_key_shuffle(spark, rating_log):
+    text = rt.rating_change_by_batch(rating_log)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("hashpartitioning(userid") == 1
