@@ -11,7 +11,9 @@ from marquee.operators import rankings as rk
 from marquee.plans import inputs
 from marquee.plans.oracle_views import MOVIES_CTE, RATINGS_CTE, TAGS_CTE, VALID_RATING, with_ctes
 from marquee.session import ensure_checkpoint_dir, work_dir
+from marquee.operators.tags import tag_rows
 from marquee.sources import ranking_file
+from marquee.sources.tables import read_raw
 
 _MR = with_ctes(MOVIES_CTE, RATINGS_CTE)
 _MT = with_ctes(MOVIES_CTE, TAGS_CTE)
@@ -34,9 +36,15 @@ WHERE title IS NOT NULL AND movieid IN (SELECT movieid FROM tags WHERE tag = 'Os
 
 
 def tags_for_title(spark: SparkSession, root: str, title: str) -> DataFrame:
-    """Every tag row of the lowest-id movie with exactly this normalized title."""
+    """Every tag row of the lowest-id movie with exactly this normalized title.
+
+    The tag log is narrowed to that one movie (a broadcast of at most one id)
+    before its rows are deduplicated, which is equivalent since the movie id
+    is part of the tag-row key.
+    """
     movie = cat.movie_id_by_title(inputs.movies(spark, root), title)
-    return act.tags_for_movie_id(inputs.tags(spark, root), movie)
+    of_movie = read_raw(spark, root, "tag_log").join(F.broadcast(movie), "movieid", "left_semi")
+    return tag_rows(of_movie).select("tag")
 
 
 def movies_without_tags(spark: SparkSession, root: str) -> DataFrame:
