@@ -34,12 +34,16 @@ def _is_temperature(reading: Column) -> Column:
     return F.coalesce(reading.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Valid payloads as (seq, sensorid, temperature); duplicates stay separate rows."""
+def _valid_fields(messages: DataFrame) -> DataFrame:
+    """(seq, _sensor, _reading) of the messages whose two fields are valid."""
     sensor, reading = _fields(F.col("value"))
     parsed = messages.select("seq", sensor.alias("_sensor"), reading.alias("_reading"))
-    valid = parsed.where(is_uuid(F.col("_sensor")) & _is_temperature(F.col("_reading")))
-    return valid.select(
+    return parsed.where(is_uuid(F.col("_sensor")) & _is_temperature(F.col("_reading")))
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Valid payloads as (seq, sensorid, temperature); duplicates stay separate rows."""
+    return _valid_fields(messages).select(
         "seq",
         F.lower("_sensor").alias("sensorid"),
         F.col("_reading").cast("double").alias("temperature"),
@@ -60,10 +64,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def parse_with_decimal(messages: DataFrame) -> DataFrame:
     """Valid payloads with the temperature also as an exact decimal, for averaging."""
-    sensor, reading = _fields(F.col("value"))
-    parsed = messages.select("seq", sensor.alias("_sensor"), reading.alias("_reading"))
-    valid = parsed.where(is_uuid(F.col("_sensor")) & _is_temperature(F.col("_reading")))
-    return valid.select(
+    return _valid_fields(messages).select(
         "seq",
         F.lower("_sensor").alias("sensorid"),
         F.col("_reading").cast("double").alias("temperature"),
@@ -103,17 +104,22 @@ def _exact_mean_aggs(value: Column, scale: int):
     return F.sum(whole).alias("whole_total"), F.sum(fraction).alias("fraction_total")
 
 
+def _stored_means(readings: DataFrame, keys) -> DataFrame:
+    """Per ``keys``: usable readings (neither NULL nor NaN) and their mean rounded half up to 0.01."""
+    usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
+    value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
+    grouped = readings.groupBy(*keys).agg(F.count(value).alias("n"), *_exact_mean_aggs(value, 2))
+    avg = F.when(F.col("n") > 0, half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"), 2))
+    return grouped.select(*keys, "n", avg.alias("avg_temperature"))
+
+
 def sensor_averages(readings: DataFrame) -> DataFrame:
     """Per sensor: readings with a usable temperature and their mean rounded half up to 0.01.
 
     Each stored double is taken as its two-decimal value and summed exactly;
-    NULL and NaN temperatures are not counted.
+    NULL and NaN temperatures are not counted, and extreme values are.
     """
-    usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
-    value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
-    grouped = readings.groupBy("sensorid").agg(F.count(value).alias("n"), *_exact_mean_aggs(value, 2))
-    avg = F.when(F.col("n") > 0, half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"), 2))
-    return grouped.select("sensorid", "n", avg.alias("avg_temperature"))
+    return _stored_means(readings, ["sensorid"])
 
 
 def message_totals(parsed: DataFrame) -> DataFrame:
@@ -159,9 +165,4 @@ def daily_averages(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC day of the reading's time UUID: usable readings and their rounded mean."""
     millis_per_day = F.lit(86_400_000)
     utc_day = F.date_from_unix_date(floor_div(F.unix_millis("time"), millis_per_day).cast("int"))
-    timed = reading_times(readings).withColumn("day", utc_day)
-    usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
-    value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
-    grouped = timed.groupBy("sensorid", "day").agg(F.count(value).alias("n"), *_exact_mean_aggs(value, 2))
-    avg = F.when(F.col("n") > 0, half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"), 2))
-    return grouped.select("sensorid", "day", "n", avg.alias("avg_temperature"))
+    return _stored_means(reading_times(readings).withColumn("day", utc_day), ["sensorid", "day"])
