@@ -208,3 +208,15 @@ def rating_trend(ratings: DataFrame) -> DataFrame:
         F.count_distinct("userid").alias("n_users"),
         F.avg("rating").alias("avg_rating"),
     ).orderBy(F.col("year").asc_nulls_first())
+
+
+def rating_distribution_by_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and star value: current ratings of the genre's catalog movies.
+
+    Ratings are first counted per (movie, star value), at most ten rows per
+    movie, and only those counts meet the exploded genres.
+    """
+    per_movie = ratings.groupBy("movieid", "rating").agg(F.count(F.lit(1)).alias("_n"))
+    movie_genres = movies.select("movieid", F.explode("genres").alias("genre"))
+    joined = movie_genres.join(per_movie, "movieid")
+    return joined.groupBy("genre", "rating").agg(F.sum("_n").alias("n")).orderBy("genre", "rating")

@@ -302,3 +302,13 @@ READ_RANKING_FILE_SQL = MOST_RATED_MOVIES_SQL.replace(
     "SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, r.movieid) AS INTEGER) AS rank, r.movieid, "
     "coalesce(m.title, 'null') AS title",
 ).replace("ORDER BY n DESC, r.movieid", "ORDER BY rank")
+
+
+def rating_distribution_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre and star value: how many current ratings the genre's catalog movies hold."""
+    return act.rating_distribution_by_genre(inputs.movies(spark, root), inputs.ratings(spark, root))
+
+
+RATING_DISTRIBUTION_BY_GENRE_SQL = _MR + """, mg AS (SELECT movieid, unnest(genres) AS genre FROM movies)
+SELECT genre, r.rating, count(*) AS n FROM mg JOIN ratings r USING (movieid)
+GROUP BY genre, r.rating ORDER BY genre, r.rating"""
