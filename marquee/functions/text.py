@@ -10,6 +10,7 @@ _EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # A trimmed title that ends with a bracketed, all-digit release year.
 _TITLE_WITH_YEAR = r"(?s)^(.*)[(]([0-9]+)[)]\z"
 
+# ASCII whitespace (space, tab, LF, CR, FF, VT) at either end of a field or answer.
 _ASCII_SPACE_EDGES = r"^[ \t\n\r\f\x0b]+|[ \t\n\r\f\x0b]+\z"
 
 

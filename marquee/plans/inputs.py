@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.catalog import normalize_movies
 from marquee.operators.ratings import current_ratings, rated_keys, valid_ratings
-from marquee.operators.tags import tag_occurrences as _tag_occurrences
-from marquee.operators.tags import tag_rows
+from marquee.operators import tags as tag_ops
 from marquee.sources.tables import read_raw
 
 
@@ -28,12 +27,12 @@ def rated(spark: SparkSession, root: str) -> DataFrame:
 
 def tags(spark: SparkSession, root: str) -> DataFrame:
     """The tag rows (userid, movieid, tag, time)."""
-    return tag_rows(read_raw(spark, root, "tag_log"))
+    return tag_ops.tag_rows(read_raw(spark, root, "tag_log"))
 
 
 def tag_occurrences(spark: SparkSession, root: str) -> DataFrame:
     """Valid tag rows with exact repeats kept: enough to ask whether something was tagged."""
-    return _tag_occurrences(read_raw(spark, root, "tag_log"))
+    return tag_ops.tag_occurrences(read_raw(spark, root, "tag_log"))
 
 
 def raters(spark: SparkSession, root: str) -> DataFrame:
