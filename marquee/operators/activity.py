@@ -91,8 +91,12 @@ def global_mean_rating(ratings: DataFrame) -> DataFrame:
 
 
 def active_user_count(rated: DataFrame, tags: DataFrame) -> DataFrame:
-    """Users holding at least one current rating and at least one tag row."""
-    both = rated.select("userid").intersect(tags.select("userid"))
+    """Users holding at least one current rating and at least one tag row.
+
+    Each side is reduced to distinct users (map-side first) before the
+    intersection, so a power user's rows never meet in one task.
+    """
+    both = rated.select("userid").distinct().intersect(tags.select("userid").distinct())
     return both.agg(F.count(F.lit(1)).alias("n"))
 
 

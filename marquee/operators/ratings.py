@@ -87,14 +87,10 @@ def load_batch_report(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(~is_star_value(F.col("rating"))).alias("n_rejected"),
     )
-    # Distinct (key, batch) pairs of valid rows; partitioning by the key first
-    # lets the per-key window below reuse the same shuffle.
-    key_batches = (
-        valid_ratings(log)
-        .select("userid", "movieid", "load_batch")
-        .repartition(*RATINGS_KEY)
-        .distinct()
-    )
+    # Distinct (key, batch) pairs of valid rows. The distinct runs map-side
+    # before its shuffle, so even a key repeated in a third of all rows leaves
+    # each task as one row per batch; the per-key window then sees a few rows.
+    key_batches = valid_ratings(log).select("userid", "movieid", "load_batch").distinct()
     first_batch = F.min("load_batch").over(Window.partitionBy(*RATINGS_KEY))
     keyed = key_batches.withColumn("_first", first_batch).groupBy("load_batch").agg(
         F.count(F.lit(1)).alias("n_keys"),
@@ -115,18 +111,14 @@ def rating_change_by_batch(log: DataFrame) -> DataFrame:
 
     Each batch's winning row per key (latest time, then highest rating) is
     compared with the key's winner in its previous batch, which is the current
-    rating just before this batch by the load rule. Windows run per key, over
-    that key's few deliveries.
+    rating just before this batch by the load rule. The per-batch winner is
+    limited map-side before the shuffle, so repeated copies of a row collapse
+    early; the per-key window then runs over that key's few deliveries.
     """
     per_key = Window.partitionBy(*RATINGS_KEY, "load_batch").orderBy(
         F.col("time").desc_nulls_last(), F.col("rating").desc()
     )
-    winners = (
-        valid_ratings(log)
-        .repartition(*RATINGS_KEY)
-        .withColumn("_pick", F.row_number().over(per_key))
-        .where(F.col("_pick") == 1)
-    )
+    winners = valid_ratings(log).withColumn("_pick", F.row_number().over(per_key)).where(F.col("_pick") == 1)
     history = Window.partitionBy(*RATINGS_KEY).orderBy("load_batch")
     compared = winners.withColumn("_old", F.lag("rating").over(history))
     replaced = F.col("_old").isNotNull()

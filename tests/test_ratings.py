@@ -111,6 +111,9 @@ def test_rating_change_by_batch(spark):
     assert report == {b: v[0] for b, v in rows.items()}
 
 
-def test_rating_change_needs_one_key_shuffle(spark, rating_log):
-    text = rt.rating_change_by_batch(rating_log)._jdf.queryExecution().executedPlan().toString()
-    assert text.count("hashpartitioning(userid") == 1
+def test_key_reports_reduce_before_shuffling(spark, rating_log):
+    change = rt.rating_change_by_batch(rating_log)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in change and "Partial" in change
+    report = rt.load_batch_report(rating_log)._jdf.queryExecution().executedPlan().toString()
+    first_shuffle = report.split("Exchange hashpartitioning(userid")[1]
+    assert "HashAggregate(keys=[userid" in first_shuffle.split("Exchange")[0]
