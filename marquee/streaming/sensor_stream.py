@@ -49,6 +49,19 @@ def read_messages(
     return reader.load(path)
 
 
+def messages_from_records(records: DataFrame) -> DataFrame:
+    """(seq, received, value) from message-broker records with partition, offset, timestamp, value.
+
+    This is the row shape of Spark's Kafka source. The sequence number puts
+    the partition in the upper 16 bits and the offset below, so it is unique
+    across partitions and increasing within one.
+    """
+    seq = F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")
+    return records.select(
+        seq.alias("seq"), F.col("timestamp").alias("received"), F.col("value").cast("string").alias("value")
+    )
+
+
 def read_message_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A stream over one delivered table, given either as a folder of files or as a single file."""
     if is_directory(spark, path):
