@@ -3,6 +3,8 @@
 Example: python -m marquee.apps.run best_rated_movies --tables DIR --out OUT
 """
 
+from pyspark.sql import DataFrame
+
 from marquee.apps.common import parser, save, session
 from marquee.plans import analytics, catalog_jobs, rating_jobs, recommender, sensor_jobs
 
@@ -23,7 +25,11 @@ def main(argv=None) -> None:
     p.add_argument("--out", default=None, help="Parquet folder for the result")
     args = p.parse_args(argv)
     spark = session(args, args.job)
-    save(find_job(args.job)(spark, args.tables), args.out)
+    result = find_job(args.job)(spark, args.tables)
+    if isinstance(result, DataFrame):
+        save(result, args.out)
+    else:
+        print(result)
 
 
 if __name__ == "__main__":

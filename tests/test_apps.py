@@ -34,3 +34,8 @@ def test_ingest_app_processes_a_message_table_and_stops(spark, tmp_path):
     ingest_sensor_stream.main(["--tables", table, "--out", out, "--available-now"])
     stored = ss.stored_readings(spark, ss.SensorTables.under(out))
     assert stored.count() > 0 and stored.select("reading_id").distinct().count() == stored.count()
+
+
+def test_run_prints_stored_table_paths(capsys, tmp_path):
+    run.main(["build_warehouse", "--tables", data_dir("sf0.001")])
+    assert "ratings_by_movie=" in capsys.readouterr().out
