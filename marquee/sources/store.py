@@ -13,15 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], mode: str = "errorifexists") -> None:
+def write_clustered(
+    df: DataFrame,
+    path: str,
+    cluster_by: Sequence[str],
+    mode: str = "errorifexists",
+    num_files: int | None = None,
+) -> None:
     """Write ``df`` range-partitioned and sorted by ``cluster_by``.
 
     Range partitioning samples all cluster columns, so a hot leading key (a
     blockbuster movie) is split across several files by the next column
-    instead of landing in one task.
+    instead of landing in one task. ``num_files`` sets the number of ranges;
+    by default it is ``spark.sql.shuffle.partitions``, which adaptive
+    execution may lower for small data but never raises, so size it (or the
+    setting) to the data for very large tables.
     """
     cols = list(cluster_by)
-    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode(mode).parquet(path)
+    ranged = df.repartitionByRange(num_files, *cols) if num_files else df.repartitionByRange(*cols)
+    ranged.sortWithinPartitions(*cols).write.mode(mode).parquet(path)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,8 +45,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def write_version(
-    spark: SparkSession, df: DataFrame, path: str, cluster_by: Sequence[str]
+    spark: SparkSession, df: DataFrame, path: str, cluster_by: Sequence[str], num_files: int | None = None
 ) -> DataFrame:
     """Write ``df`` as a new table version at ``path`` and return a scan of it."""
-    write_clustered(df, path, cluster_by)
+    write_clustered(df, path, cluster_by, num_files=num_files)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

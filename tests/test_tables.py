@@ -101,3 +101,11 @@ def test_warehouse_tables_feed_the_same_analytics(spark, tmp_path):
     )
     lookup = by_movie.where("movieid = 318")
     assert "EqualTo(movieid,318)" in lookup._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clustered_write_with_a_chosen_number_of_files(spark, tmp_path, rating_log):
+    path = tmp_path / "three"
+    store.write_clustered(current_ratings(rating_log), str(path), ["userid", "movieid"], num_files=3)
+    parts = [p for p in path.iterdir() if p.name.startswith("part-")]
+    assert 1 <= len(parts) <= 3
+    assert spark.read.parquet(str(path)).count() == 7
