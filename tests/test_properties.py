@@ -17,7 +17,9 @@ from marquee.operators import recommend as rc
 from marquee.operators import sensors as sn
 from marquee.schemas import MOVIES_RAW, RATING_ANSWERS, SENSOR_MESSAGES
 
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(
+    max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture]
+)
 
 
 def half_up_text(frac: Fraction) -> str:
