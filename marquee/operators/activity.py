@@ -224,3 +224,19 @@ def rating_distribution_by_genre(movies: DataFrame, ratings: DataFrame) -> DataF
     movie_genres = movies.select("movieid", F.explode("genres").alias("genre"))
     joined = movie_genres.join(per_movie, "movieid")
     return joined.groupBy("genre", "rating").agg(F.sum("_n").alias("n")).orderBy("genre", "rating")
+
+
+def user_genre_profile(movies: DataFrame, ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
+    """Per user and genre with at least ``min_ratings`` current ratings: their count and mean.
+
+    Each rating meets its catalog movie's genres once, so it counts in every
+    genre of that movie. The join is keyed by movie; a blockbuster's partition
+    is split by adaptive skew-join handling, or the genre table is broadcast
+    when Spark measures it as small. Aggregation is partial before its shuffle.
+    """
+    movie_genres = movies.select("movieid", F.explode("genres").alias("genre"))
+    joined = ratings.select("userid", "movieid", "rating").join(movie_genres, "movieid")
+    grouped = joined.groupBy("userid", "genre").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
+    )
+    return grouped.where(F.col("n_ratings") >= F.lit(min_ratings))

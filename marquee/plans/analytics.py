@@ -312,3 +312,13 @@ def rating_distribution_by_genre(spark: SparkSession, root: str) -> DataFrame:
 RATING_DISTRIBUTION_BY_GENRE_SQL = _MR + """, mg AS (SELECT movieid, unnest(genres) AS genre FROM movies)
 SELECT genre, r.rating, count(*) AS n FROM mg JOIN ratings r USING (movieid)
 GROUP BY genre, r.rating ORDER BY genre, r.rating"""
+
+
+def user_genre_profile(spark: SparkSession, root: str, min_ratings: int = 5) -> DataFrame:
+    """Per user and genre with at least ``min_ratings`` current ratings: their count and mean."""
+    return act.user_genre_profile(inputs.movies(spark, root), inputs.ratings(spark, root), min_ratings)
+
+
+USER_GENRE_PROFILE_SQL = _MR + """, mg AS (SELECT movieid, unnest(genres) AS genre FROM movies)
+SELECT r.userid, genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating
+FROM ratings r JOIN mg USING (movieid) GROUP BY r.userid, genre HAVING count(*) >= 5"""

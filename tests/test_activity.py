@@ -165,3 +165,12 @@ def test_empty_inputs_give_null_ratios(spark):
     share = cat.period_share(empty_movies).first()
     assert (share.n_period, share.n_all, share.share) == (0, 0, None)
     assert cat.year_shares(empty_movies).count() == 0
+
+
+def test_user_genre_profile(movies, ratings):
+    rows = {(r.userid, r.genre): (r.n_ratings, r.avg_rating) for r in act.user_genre_profile(movies, ratings, 1).collect()}
+    assert rows[(1, "Drama")] == (2, 4.0)
+    assert rows[(1, "Crime")] == (1, 4.5)
+    assert rows[(1, "Docudrama")] == (1, 5.0)
+    assert (3, "Drama") in rows and all(u != 3 or g in ("Drama", "Crime") for u, g in rows)
+    assert set(act.user_genre_profile(movies, ratings, 2).select("userid", "genre").collect()) == {(1, "Drama"), (2, "Drama")}
