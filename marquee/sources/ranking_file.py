@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.rankings import with_global_rank
+from marquee.operators.rankings import with_positional_rank
 
 _LINE = r"^[(]([^,]*),(.*)[)]\z"
 
@@ -31,10 +31,11 @@ def write_ranking_file(lines: DataFrame, path: str) -> None:
 
 
 def read_ranking_file(spark: SparkSession, path: str) -> DataFrame:
-    """(rank, movieid, title) from a ranking file; rank is the line number from 1.
+    """(rank, movieid, title) from a ranking file, one row per non-empty line; rank is its line number.
 
     Line order is recovered from each line's file, split offset and position
-    inside its split, so large files are read by many tasks in parallel.
+    inside its split, so large files are read by many tasks in parallel and
+    numbered without sorting the lines.
     """
     lines = spark.read.text(path).select(
         F.input_file_name().alias("_file"),
@@ -42,7 +43,7 @@ def read_ranking_file(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    ranked = with_global_rank(lines.where(F.col("value") != ""), ["_file", "_block", "_pos"])
+    ranked = with_positional_rank(lines, ["_file", "_block"], "_pos").where(F.col("value") != "")
     return ranked.select(
         "rank",
         F.regexp_extract("value", _LINE, 1).cast("long").alias("movieid"),

@@ -109,3 +109,11 @@ def test_clustered_write_with_a_chosen_number_of_files(spark, tmp_path, rating_l
     parts = [p for p in path.iterdir() if p.name.startswith("part-")]
     assert 1 <= len(parts) <= 3
     assert spark.read.parquet(str(path)).count() == 7
+
+
+def test_ranking_file_rank_is_the_line_number(spark, tmp_path):
+    path = tmp_path / "gappy"
+    path.mkdir()
+    (path / "part-00000.txt").write_text("(7,First)\n\n(3,Third, with comma)\n")
+    back = [tuple(r) for r in ranking_file.read_ranking_file(spark, str(path)).orderBy("rank").collect()]
+    assert back == [(1, 7, "First"), (3, 3, "Third, with comma")]
