@@ -172,3 +172,29 @@ def test_payload_means_match_fractions(spark, picks):
     exact = sum(Fraction(Decimal(v)) for v in values) / len(values)
     assert row.n == len(values)
     assert row.avg_temperature == float(Decimal(half_up_text(exact)))
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 20), min_size=0, max_size=80), st.integers(1, 6))
+def test_global_rank_matches_python_sort(spark, scores, parts):
+    from marquee.operators.rankings import with_global_rank
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "id long, score long").repartition(parts)
+    got = sorted((r["rank"], r.score, r.id) for r in with_global_rank(df, [F.col("score").desc(), "id"]).collect())
+    want = [(i + 1, s, k) for i, (s, k) in enumerate(sorted(((s, k) for k, s in enumerate(scores)), key=lambda t: (-t[0], t[1])))]
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=8))
+def test_positional_rank_matches_enumeration(spark, group_sizes):
+    from marquee.operators.rankings import with_positional_rank
+
+    rows, pos = [], 0
+    for g, size in enumerate(group_sizes):
+        for _ in range(size):
+            rows.append((g, pos))
+            pos += 1
+    df = spark.createDataFrame(rows, "grp long, pos long").repartition(3)
+    got = sorted((r["rank"], r.grp, r.pos) for r in with_positional_rank(df, ["grp"], "pos").collect())
+    assert got == [(i + 1, g, p) for i, (g, p) in enumerate(rows)]
