@@ -39,3 +39,12 @@ def test_ingest_app_processes_a_message_table_and_stops(spark, tmp_path):
 def test_run_prints_stored_table_paths(capsys, tmp_path):
     run.main(["build_warehouse", "--tables", data_dir("sf0.001")])
     assert "ratings_by_movie=" in capsys.readouterr().out
+
+
+def test_package_lists_its_jobs():
+    import subprocess
+    import sys
+
+    out = subprocess.run([sys.executable, "-m", "marquee"], capture_output=True, text=True, check=True).stdout
+    names = {line.split()[0] for line in out.splitlines() if line.strip()}
+    assert {"best_rated_movies", "load_ratings", "recommend_for_new_users", "ingest_sensor_stream"} <= names
