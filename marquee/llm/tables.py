@@ -37,3 +37,8 @@ def labelled_sample(df: DataFrame, label: str, per_label: int) -> DataFrame:
     for value, count in sorted(counts.items(), key=str):
         chosen |= (F.col(label) == F.lit(value)) & (draw < int((1 << 30) * min(1.0, per_label / count)))
     return rows.where(chosen)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Hint a broadcast of a stored table of few, narrow rows; a larger one is shuffled as usual."""
+    return F.broadcast(df) if df.count() <= max_rows else df
