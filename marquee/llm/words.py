@@ -35,6 +35,7 @@ class Words:
 
     rows: slice  # which rows of the batch these documents are
     data: np.ndarray  # lower-case bytes, 0 where no word is
+    inside: np.ndarray  # whether a byte belongs to a word
     breaks: np.ndarray  # byte offset of each document, and the end
     start: np.ndarray  # byte offset of each word
     first: np.ndarray  # index of each document's first word, and the end
@@ -43,8 +44,8 @@ class Words:
         """Sum per word of per-byte values that are zero outside words."""
         return np.add.reduceat(values, self.start, axis=0) if len(self.start) else values[:0]
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+    def hashes(self, prefix: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``prefix`` bytes."""
         if not len(self.start):
             return np.zeros(0, np.uint64)
         lengths = np.diff(np.append(self.start, len(self.data)))
@@ -52,7 +53,9 @@ class Words:
         powers = np.cumprod(np.full(int(lengths.max()), _BASE))
         spread = np.zeros(len(self.data), np.uint64)
         spread[self.start[0]:] = powers[place]
-        mixed = self.sums(spread * self.data)
+        if prefix:
+            spread[self.start[0]:][place >= prefix] = 0
+        mixed = self.sums(spread * (self.data + self.inside.astype(np.uint64)))
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         return mixed ^ (mixed >> np.uint64(32))
@@ -89,5 +92,5 @@ def split_words(column: pa.Array, member: np.ndarray, block_bytes: int = BLOCK_B
         begun = breaks[:-1][breaks[:-1] < len(text)]
         opens[begun] = inside[begun]
         start = np.flatnonzero(opens)
-        yield Words(slice(low, high), text * inside, breaks, start, np.searchsorted(start, breaks))
+        yield Words(slice(low, high), text * inside, inside, breaks, start, np.searchsorted(start, breaks))
         low = high
