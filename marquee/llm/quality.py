@@ -39,6 +39,9 @@ _SIGNS = _bytes("#$%&*+<=>@\\^_`{|}~")
 _SHOUTS = _bytes("!")
 
 RULES = ("few_signs", "few_capitals", "calm", "no_stutter", "varied_words")
+#: Share of good texts that a rule may call bad, at most. Without this bound the two
+#: classes could settle on two kinds of bad text instead of good and bad.
+MAX_FALSE_ALARMS = 0.001
 #: Fewer words than this say nothing about how varied a text is.
 _VARIED_FROM = 40
 
@@ -99,6 +102,7 @@ def weigh_rules(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
         for k in range(len(RULES)):
             rates[k] = np.stack([np.bincount(votes[:, k], size, 3) + 1 for size in sizes])
             rates[k] /= rates[k].sum(axis=1, keepdims=True)
+            rates[k, 1, 1] = min(rates[k, 1, 1], MAX_FALSE_ALARMS)
         log = np.log(sizes.sum(axis=1) + 1)[:, None] + sum(np.log(rates[k][:, votes[:, k]]) for k in range(len(RULES)))
         chance = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
     return chance, rates
