@@ -54,40 +54,52 @@ def _sentences(words: Words, text: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return first, document[first], (features.ravel() * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _WORD_BITS)).astype(np.int64)
 
 
-def _chances(weights: np.ndarray, first: np.ndarray, hashed: np.ndarray) -> np.ndarray:
-    score = np.add.reduceat(weights[hashed], first * (1 + len(_PREFIXES))) if len(first) else np.zeros(0)
+def _chance(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score + _BIAS, -30, 30)))
 
 
 def fit_toxicity(texts: list[str | None], labels: list[int], importance: dict[int, float] | None = None) -> ToxicityModel:
-    """Fit word weights to document labels; ``importance`` weighs each label's documents."""
-    model = ToxicityModel(np.zeros(1 << _WORD_BITS), 0.0)
+    """Fit word weights to document labels; ``importance`` weighs each label's documents.
+
+    Only words and beginnings that toxic documents hold more often than by chance get
+    a weight, so the fit itself works on the few places where these occur.
+    """
+    size, toxic = 1 << _WORD_BITS, np.array(labels) == 1
+    model = ToxicityModel(np.zeros(size), float(toxic.mean()) if labels else 0.0)
+    if len(set(labels)) < 2:
+        return model
     column = pa.array(texts, pa.string())
-    for words in split_words(column, LETTERS, block_bytes=1 << 40):
-        first, document, hashed = _sentences(words, text_buffers(column)[0])
-        if not len(first) or len(set(labels)) < 2:
-            model.background = float(np.mean(labels))
-            return model
-        toxic = np.array(labels) == 1
-        owner = np.repeat(np.arange(len(texts)), np.diff(words.first) * (1 + len(_PREFIXES)))
-        held, owner = np.divmod(np.unique(hashed * len(texts) + owner), len(texts))
-        spread, bad = (np.bincount(held, of, 1 << _WORD_BITS) for of in (np.ones(len(held)), toxic[owner]))
-        usable = (spread >= _MIN_DOCS) & (bad - toxic.mean() * spread >= _MIN_DEVIATIONS * np.sqrt(toxic.mean() * (1 - toxic.mean()) * spread))
-        weight = np.array([(importance or {}).get(x, 1.0) for x in labels])
-        weight /= weight.sum()
-        spans = np.diff(np.append(first * (1 + len(_PREFIXES)), len(hashed)))
-        model.background = 0.5 * float(weight[toxic].sum())
-        squares = np.full(1 << _WORD_BITS, 1e-12)
-        for _ in range(_STEPS):
-            chance = _chances(model.weights, first, hashed)
-            clean = np.exp(np.bincount(document, np.log1p(-chance), len(texts)))  # no sentence offends
-            whole = 1 - (1 - model.background) * clean
-            pull = np.where(toxic, (1 - whole) / np.maximum(whole, 1e-9), -1.0) * weight
-            slope = np.bincount(hashed, np.repeat(pull[document] * chance, spans), 1 << _WORD_BITS) * usable - _DECAY / len(texts) * model.weights
-            squares += slope**2
-            model.weights += _RATE * slope / np.sqrt(squares)
-            # Toxic labels that the sentences don't explain are the background's.
-            model.background = float((weight * toxic * model.background / np.maximum(whole, 1e-9)).sum())
+    data, breaks = text_buffers(column)
+    spread, bad, blocks, sentences, owners = np.zeros(size), np.zeros(size), [], 0, []
+    for words in split_words(column, LETTERS):
+        first, document, hashed = _sentences(words, data[breaks[words.rows.start] : breaks[words.rows.stop]])
+        owner = words.rows.start + np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) * (1 + len(_PREFIXES)))
+        held, holder = np.divmod(np.unique(hashed * len(texts) + owner), len(texts))
+        spread += np.bincount(held, minlength=size)
+        bad += np.bincount(held, toxic[holder], size)
+        number = sentences + np.repeat(np.arange(len(first)), np.diff(np.append(first * (1 + len(_PREFIXES)), len(hashed))))
+        blocks.append((hashed.astype(np.int32), number.astype(np.int32)))
+        owners.append(words.rows.start + document)
+        sentences += len(first)
+    rate = toxic.mean()
+    usable = (spread >= _MIN_DOCS) & (bad - rate * spread >= _MIN_DEVIATIONS * np.sqrt(rate * (1 - rate) * spread))
+    hashed, number = (np.concatenate(x) for x in zip(*((h[usable[h]], n[usable[h]]) for h, n in blocks)))
+    document = np.concatenate(owners)
+
+    weight = np.array([(importance or {}).get(x, 1.0) for x in labels])
+    weight /= weight.sum()
+    model.background = 0.5 * float(weight[toxic].sum())
+    squares = np.full(size, 1e-12)
+    for _ in range(_STEPS):
+        chance = _chance(np.bincount(number, model.weights[hashed], sentences))
+        clean = np.exp(np.bincount(document, np.log1p(-chance), len(texts)))  # no sentence offends
+        whole = 1 - (1 - model.background) * clean
+        pull = np.where(toxic, (1 - whole) / np.maximum(whole, 1e-9), -1.0) * weight
+        slope = np.bincount(hashed, (pull[document] * chance)[number], size) - _DECAY / len(texts) * model.weights
+        squares += slope**2
+        model.weights += _RATE * slope / np.sqrt(squares)
+        # Toxic labels that the sentences don't explain are the background's.
+        model.background = float((weight * toxic * model.background / np.maximum(whole, 1e-9)).sum())
     return model
 
 
@@ -106,7 +118,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for words in split_words(batch.column(1), LETTERS):
                 text = data[breaks[words.rows.start] : breaks[words.rows.stop]]
                 first, document, hashed = _sentences(words, text)
-                chance = _chances(model.weights, first, hashed)
+                places = first * (1 + len(_PREFIXES))
+                chance = _chance(np.add.reduceat(model.weights[hashed], places) if len(first) else np.zeros(0))
                 offsets = np.searchsorted(document, np.arange(len(words.first)))
                 score = 1 - (1 - model.background) * np.exp(per_document(np.log1p(-chance), offsets))
                 bad = np.flatnonzero(chance >= 0.5)
