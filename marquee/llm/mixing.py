@@ -81,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     # no task sees a whole source.
     groups = max(1, max(counts.values(), default=1) // _GROUP_DOCS)
     draw = F.xxhash64("doc_id", F.lit(11))
-    keyed = docs.withColumns({"_draw": draw, "_group": F.pmod(draw, F.lit(groups))})
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", draw.alias("_draw"), F.pmod(draw, F.lit(groups)).alias("_group"))
     sizes = keyed.groupBy("source", "_group").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col("source").alias("_s"), F.col("_group").alias("_g"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -96,12 +96,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     placed = placed.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("_of")))
     placed = placed.join(F.broadcast(turns.drop("_turns")), F.col("source").eqNullSafe(F.col("_source")) & (F.col("mix_block") % F.col("_turns") == F.col("_turn")))
     slot = F.floor(F.col("mix_block") / F.col("_turns")) * period + F.col("_slot")
-    return placed.withColumn("mix_slot", slot).select(*docs.columns, "mix_block", "mix_slot", "mix_place", (slot < min(ends, default=0)).alias("mix_on_target"))
+    return placed.withColumn("mix_slot", slot).select(*(F.col("_row")[c].alias(c) for c in docs.columns if not c.startswith("mix_")), "mix_block", "mix_slot", "mix_place", (slot < min(ends, default=0)).alias("mix_on_target"))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
     """The rows of ``docs``, all of them, sorted into the mixed order."""
-    return mix_sources(docs, weights).orderBy("mix_slot", "mix_place").select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    return mix_sources(rows, weights).orderBy("mix_slot", "mix_place").select("row.*")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -106,7 +106,7 @@ def _linked(anchor: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.n
         i = i[group[i] == group[i + step]]
         if not len(i):
             break
-        near = i[np.bitwise_count(prints[i] ^ prints[i + step]) <= max_bits]
+        near = i[np.bitwise_count((prints[i] ^ prints[i + step]).view(np.uint64)) <= max_bits]
         while len(near := near[root[near] != root[near + step]]):
             a, b = root[near], root[near + step]
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
