@@ -23,8 +23,7 @@ def session(args, app_name: str):
 
 
 def save(df: DataFrame, out: str | None) -> None:
-    """Write a result as Parquet to ``out``, or print a sample when no output is named."""
-    if out:
-        df.write.parquet(out)
-    else:
-        df.show(20, truncate=False)
+    """Write a result as Parquet to ``out``, which jobs that return rows need."""
+    if not out:
+        raise SystemExit("this job returns rows: name a folder for them with --out")
+    df.write.parquet(out)

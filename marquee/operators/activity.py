@@ -214,6 +214,16 @@ def rating_trend(ratings: DataFrame) -> DataFrame:
     ).orderBy(F.col("year").asc_nulls_first())
 
 
+def tag_trend(tags: DataFrame) -> DataFrame:
+    """Per UTC calendar year of the tag time: tag rows, distinct taggers and distinct movies."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / F.lit(86400)).cast("int"))
+    return tags.groupBy(F.year(day).alias("year")).agg(
+        F.count(F.lit(1)).alias("n_tags"),
+        F.count_distinct("userid").alias("n_users"),
+        F.count_distinct("movieid").alias("n_movies"),
+    )
+
+
 def rating_distribution_by_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre and star value: current ratings of the genre's catalog movies.
 

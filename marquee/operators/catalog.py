@@ -14,18 +14,23 @@ from marquee.functions.numbers import half_up_hundredths, hundredths_label
 from marquee.functions.text import genre_set, title_without_year, title_year, trim_control_blanks
 
 
-def normalize_movies(movies_raw: DataFrame, keep_raw_title: bool = False) -> DataFrame:
+def normalize_movies(movies_raw: DataFrame, keep_raw_title: bool = False, strict: bool = False) -> DataFrame:
     """movieid, title, genres, year from raw catalog rows; one row per input row.
 
     A title that does not end in '(digits)' keeps its whole trimmed text and
-    gets a NULL year, so 'X ()' and 'X (2007-)' survive for later correction.
+    gets a NULL year, so 'X ()' and 'X (2007-)' survive for later correction. With ``strict`` the job fails
+    on such a title instead.
     """
     trimmed = trim_control_blanks(F.col("title"))
+    year = title_year(trimmed)
+    if strict:
+        message = F.concat(F.lit("no release year in the title of movie "), F.col("movieid").cast("string"))
+        year = F.coalesce(year, F.raise_error(message).cast("int"))
     cols = [
         F.col("movieid"),
         title_without_year(trimmed).alias("title"),
         genre_set(F.col("genres")).alias("genres"),
-        title_year(trimmed).alias("year"),
+        year.alias("year"),
     ]
     if keep_raw_title:
         cols.append(F.col("title").alias("raw_title"))

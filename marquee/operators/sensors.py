@@ -7,6 +7,8 @@ parsing runs on batch tables and on streams.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ from marquee.functions.uuids import is_uuid, time_uuid_timestamp
 # bare fraction), optional exponent. NaN, Infinity and '20,5' do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Exact decimal type for payload values: 34 integer and 4 fraction digits.
-PAYLOAD_SCALE = 4
-PAYLOAD_DECIMAL = f"decimal(38,{PAYLOAD_SCALE})"
+# Temperatures are summed exactly in the first of these types that holds them, and
+# as doubles beyond: there a double's own rounding far exceeds a hundredth.
+EXACT_DECIMAL = "decimal(37,24)"
+WIDE_DECIMAL = "decimal(38,4)"
+_MAX_TOTAL = 10**31
 
 
 def _fields(value: Column):
@@ -31,7 +35,8 @@ def _fields(value: Column):
 
 
 def _is_temperature(reading: Column) -> Column:
-    return F.coalesce(reading.rlike(DECIMAL_PATTERN), F.lit(False))
+    finite = F.abs(reading.try_cast("double")) < float("inf")
+    return F.coalesce(reading.rlike(DECIMAL_PATTERN) & finite, F.lit(False))
 
 
 def _valid_fields(messages: DataFrame) -> DataFrame:
@@ -63,76 +68,76 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def parse_with_decimal(messages: DataFrame) -> DataFrame:
-    """Valid payloads with the temperature also as an exact decimal, for averaging."""
+    """Valid payloads with the temperature also as its text, for exact averaging."""
     return _valid_fields(messages).select(
         "seq",
         F.lower("_sensor").alias("sensorid"),
         F.col("_reading").cast("double").alias("temperature"),
-        F.col("_reading").cast(PAYLOAD_DECIMAL).alias("temperature_dec"),
+        F.col("_reading").alias("temperature_text"),
     )
 
 
-def mean_parts(value: Column, scale: int):
-    """Split a decimal with ``scale`` fraction digits into its floor and its fraction in 10**-scale units.
-
-    Summing the floors as decimal(38,0) and the fractions as a long keeps the
-    totals exact with 38 whole digits of headroom.
-    """
-    whole = F.floor(value).cast("decimal(38,0)")
-    fraction = ((value - whole) * F.lit(10**scale)).cast("long")
-    return whole, fraction
-
-
-def half_up_mean(whole_total: Column, fraction_total: Column, n: Column, scale: int) -> Column:
-    """floor(100 * mean + 0.5) / 100 of values summed exactly by ``mean_parts``; n > 0.
+def half_up_mean(whole_total: Column, fraction_total: Column, n: Column) -> Column:
+    """floor(100 * mean + 0.5) / 100 of values summed exactly as floors and fractions; n > 0.
 
-    With W = a * n + b (0 <= b < n), the mean is a + (b + fraction_total / unit) / n,
-    so the rounding needs an exact decimal floor division for ``a`` and long
-    arithmetic on the small remainder only. -0.125 gives -0.12 and 20.335 gives 20.34.
+    With W = a * n + b (0 <= b < n), the mean is a + (b + fraction_total) / n, so the
+    rounding needs an exact decimal floor division for ``a`` and long arithmetic on
+    the small remainder only. -0.125 gives -0.12 and 20.335 gives 20.34.
     """
-    unit = 10**scale
     b = F.pmod(whole_total, n)
     a = ((whole_total - b) / n).cast("decimal(38,0)")
-    num = F.lit(200) * (b.cast("long") * F.lit(unit) + fraction_total) + n * F.lit(unit)
-    rest = floor_div(num, F.lit(2 * unit) * n)
-    q = a * F.lit(100) + rest
+    units = F.floor(fraction_total).cast("long")
+    part = (fraction_total - F.floor(fraction_total)).cast("decimal(25,24)")
+    num = F.lit(200) * (b.cast("long") + units) + F.floor(part * F.lit(200).cast("decimal(3,0)")).cast("long") + n
+    q = a * F.lit(100) + floor_div(num, F.lit(2) * n)
     return (q.cast("decimal(38,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(38,2)").cast("double")
 
 
-def _exact_mean_aggs(value: Column, scale: int):
-    whole, fraction = mean_parts(value, scale)
-    return F.sum(whole).alias("whole_total"), F.sum(fraction).alias("fraction_total")
+def _total_aggs(value: Column, text: Column) -> list[Column]:
+    """Count, exact sum as floors and fractions, and plain sum of ``value``, which ``text`` spells out."""
+    exact, wide = text.try_cast(EXACT_DECIMAL), text.try_cast(WIDE_DECIMAL)
+    part = (exact - F.floor(exact).cast("decimal(13,0)")).cast("decimal(28,24)")
+    wide_part = (wide - F.floor(wide)).cast("decimal(28,24)")
+    return [
+        F.count(value).alias("n"),
+        F.try_sum(F.coalesce(F.floor(exact).cast("decimal(38,0)"), F.floor(wide).cast("decimal(38,0)"))).alias("whole_total"),
+        F.sum(F.coalesce(part, wide_part)).alias("fraction_total"),
+        F.sum(value).alias("plain_total"),
+        F.count_if(value.isNotNull() & wide.isNull()).alias("n_large"),
+    ]
+
+
+def _mean_from_totals() -> Column:
+    exact = half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"))
+    mean = F.when((F.col("n_large") == 0) & (F.abs("whole_total") < F.lit(Decimal(_MAX_TOTAL))), exact).otherwise(F.col("plain_total") / F.col("n"))
+    return F.when(F.col("n") > 0, mean)
 
 
 def _stored_means(readings: DataFrame, keys) -> DataFrame:
     """Per ``keys``: usable readings (neither NULL nor NaN) and their mean rounded half up to 0.01."""
-    usable = F.col("temperature").isNotNull() & ~F.isnan("temperature")
-    value = F.when(usable, F.col("temperature").cast("decimal(38,2)"))
-    grouped = readings.groupBy(*keys).agg(F.count(value).alias("n"), *_exact_mean_aggs(value, 2))
-    avg = F.when(F.col("n") > 0, half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"), 2))
-    return grouped.select(*keys, "n", avg.alias("avg_temperature"))
+    value = F.when(~F.isnan("temperature"), F.col("temperature"))
+    # The shortest decimal text of a double is the value that was stored.
+    grouped = readings.groupBy(*keys).agg(*_total_aggs(value, value.cast("string")))
+    return grouped.select(*keys, "n", _mean_from_totals().alias("avg_temperature"))
 
 
 def sensor_averages(readings: DataFrame) -> DataFrame:
     """Per sensor: readings with a usable temperature and their mean rounded half up to 0.01.
 
-    Each stored double is taken as its two-decimal value and summed exactly;
-    NULL and NaN temperatures are not counted, and extreme values are.
+    Stored values are summed exactly, extreme ones as doubles; NULL and NaN
+    temperatures are not counted.
     """
     return _stored_means(readings, ["sensorid"])
 
 
 def message_totals(parsed: DataFrame) -> DataFrame:
-    """Per sensor: valid message count and the exact sum of payload values, in two parts."""
-    return parsed.groupBy("sensorid").agg(
-        F.count(F.lit(1)).alias("n"), *_exact_mean_aggs(F.col("temperature_dec"), PAYLOAD_SCALE)
-    )
+    """Per sensor: valid message count and the sums of the payload values."""
+    return parsed.groupBy("sensorid").agg(*_total_aggs(F.col("temperature"), F.col("temperature_text")))
 
 
 def averages_from_totals(totals: DataFrame) -> DataFrame:
-    """(sensorid, n, avg_temperature) from per-sensor counts and exact totals."""
-    avg = half_up_mean(F.col("whole_total"), F.col("fraction_total"), F.col("n"), PAYLOAD_SCALE)
-    return totals.select("sensorid", "n", avg.alias("avg_temperature"))
+    """(sensorid, n, avg_temperature) from per-sensor counts and totals."""
+    return totals.select("sensorid", "n", _mean_from_totals().alias("avg_temperature"))
 
 
 def message_averages(parsed: DataFrame) -> DataFrame:

@@ -92,6 +92,16 @@ TAGS_PER_USER_SQL = _T + """SELECT n_tags, n_users, CASE WHEN n_users > 0 THEN n
 FROM (SELECT count(*) AS n_tags, count(DISTINCT userid) AS n_users FROM tags) AS c"""
 
 
+def tag_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Tag rows, taggers and tagged movies per UTC year in which the tags were given."""
+    return act.tag_trend(inputs.tags(spark, root))
+
+
+TAG_TREND_SQL = _T + """SELECT CAST(year(timezone('UTC', "time")) AS INTEGER) AS year, count(*) AS n_tags,
+       count(DISTINCT userid) AS n_users, count(DISTINCT movieid) AS n_movies
+FROM tags GROUP BY 1"""
+
+
 def global_mean_rating(spark: SparkSession, root: str) -> DataFrame:
     """Mean of all current ratings, and of the ratings truncated to whole stars."""
     return act.global_mean_rating(inputs.ratings(spark, root))

@@ -7,6 +7,9 @@ seconds). Doubled quotes escape quotes inside quoted titles.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -32,8 +35,25 @@ _TAGS_CSV = StructType(
 )
 
 
+def _parsed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The typed fields of each record, with its text if a field cannot be read as ``record``."""
+    raw = StructType([StructField(field.name, StringType()) for field in schema])
+    rows = spark.read.schema(raw).csv(path, header=True, quote='"', escape='"', mode="PERMISSIVE")
+    fields = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
+    unreadable = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in fields.items()))
+    record = F.when(unreadable, F.to_csv(F.struct(*fields)))
+    return rows.select(*(value.alias(name) for name, value in fields.items()), record.alias("record"))
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).csv(path, header=True, quote='"', escape='"', mode="PERMISSIVE")
+    """The readable records of a file."""
+    return _parsed(spark, path, schema).where("record is null").drop("record")
+
+
+def rejected_csv_records(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The records of a 'movies', 'ratings' or 'tags' file with an unreadable id, number or time, as text."""
+    schema = {"movies": _MOVIES_CSV, "ratings": _RATINGS_CSV, "tags": _TAGS_CSV}[kind]
+    return _parsed(spark, path, schema).where("record is not null").select("record")
 
 
 def load_movies_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.rankings import with_positional_rank
 
-_LINE = r"^[(]([^,]*),(.*)[)]\z"
+_LINE = r"(?s)^[(]([^,]*),(.*)[)]\z"
 
 
 def ranking_lines(ranked: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def read_ranking_file(spark: SparkSession, path: str) -> DataFrame:
     inside its split, so large files are read by many tasks in parallel and
     numbered without sorting the lines.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.input_file_name().alias("_file"),
         F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),

@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marquee.operators import sensors as sn
 from marquee.schemas import READINGS, SENSOR_MESSAGES
-from marquee.sources.paths import exists, is_directory
-from marquee.streaming.sink import publish_batch
+from marquee.sources.paths import is_directory
+from marquee.streaming.sink import commits, committed_rows, publish_batch
 
 DEFAULT_TRIGGER = "500 milliseconds"
+# A backlog is taken in micro-batches of about this size; no file is left out.
+MAX_BATCH_BYTES = 10 * 1024**3
 
 
 def read_messages(
@@ -44,6 +46,8 @@ def read_messages(
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif not {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in options or {}}:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)
@@ -70,50 +74,30 @@ def read_message_table(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return read_messages(spark, parent, fmt, file_name=name)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table written by the stream, or an empty one when no micro-batch has been committed."""
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 @dataclass(frozen=True)
 class SensorTables:
     """Where the ingest job keeps its outputs."""
 
     readings: str
     rejects: str
-    counts: str
     checkpoint: str
 
     @classmethod
     def under(cls, base: str) -> "SensorTables":
         base = base.rstrip("/")
-        return cls(f"{base}/readings", f"{base}/rejects", f"{base}/batch_counts", f"{base}/_checkpoint")
+        return cls(f"{base}/readings", f"{base}/rejects", f"{base}/_checkpoint")
 
 
 class _IngestBatch:
-    """foreachBatch body: store valid readings, quarantine the rest, record the count."""
+    """foreachBatch body: store valid readings with their count and quarantine the rest."""
 
     def __init__(self, tables: SensorTables):
         self.tables = tables
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            stamped = sn.stamp_readings(sn.parse_messages(batch))
-            observed = Observation(f"sensor-batch-{batch_id}")
-            stored = publish_batch(
-                spark, stamped.observe(observed, F.count(F.lit(1)).alias("n")), self.tables.readings, batch_id
-            )
-            publish_batch(spark, sn.rejected_messages(batch), self.tables.rejects, batch_id)
-            if stored:
-                n = observed.get["n"]
-                count_row = spark.createDataFrame([(batch_id, n)], "batch_id long, n long")
-                publish_batch(spark, count_row.select("n"), self.tables.counts, batch_id)
-        finally:
-            batch.unpersist()
+        publish_batch(spark, sn.stamp_readings(sn.parse_messages(batch)), self.tables.readings, batch_id)
+        publish_batch(spark, sn.rejected_messages(batch), self.tables.rejects, batch_id)
 
 
 def start_ingest(
@@ -132,12 +116,12 @@ def start_ingest(
 
 def stored_readings(spark: SparkSession, tables: SensorTables) -> DataFrame:
     """The sensor table: one row per stored reading, with its micro-batch id."""
-    return _read_or_empty(spark, tables.readings, READINGS)
+    return committed_rows(spark, tables.readings, READINGS)
 
 
 def recorded_batch_counts(spark: SparkSession, tables: SensorTables) -> DataFrame:
     """The row counts the ingest job recorded, one row per committed micro-batch."""
-    return _read_or_empty(spark, tables.counts, "n long, batch_id long").select("batch_id", "n")
+    return commits(spark, tables.readings).select("batch_id", "n")
 
 
 def batch_counts(readings: DataFrame) -> DataFrame:
@@ -179,9 +163,8 @@ def start_running_averages(
 
 def running_averages(spark: SparkSession, table: str) -> DataFrame:
     """The latest state of each sensor: count and mean rounded half up to 0.01."""
-    schema = "sensorid string, n long, whole_total decimal(38,0), fraction_total long, batch_id long"
-    updates = _read_or_empty(spark, table, schema)
-    latest = updates.groupBy("sensorid").agg(
-        F.max_by(F.struct("n", "whole_total", "fraction_total"), "batch_id").alias("s")
-    )
-    return sn.averages_from_totals(latest.select("sensorid", "s.n", "s.whole_total", "s.fraction_total"))
+    totals = "n long, whole_total decimal(38,0), fraction_total decimal(38,24), plain_total double, n_large long"
+    schema = StructType.fromDDL(f"sensorid string, {totals}, batch_id long")
+    names = [part.split()[0] for part in totals.split(", ")]
+    latest = committed_rows(spark, table, schema).groupBy("sensorid").agg(F.max_by(F.struct(*names), "batch_id").alias("s"))
+    return sn.averages_from_totals(latest.select("sensorid", "s.*"))

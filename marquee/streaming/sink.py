@@ -1,42 +1,72 @@
-"""An idempotent micro-batch sink on plain Parquet folders.
-
-Each micro-batch becomes one folder ``<table>/batch_id=N``. It is written to a
-fresh attempt folder under ``<table>/_attempts`` and then renamed into place,
-so readers see a batch whole or not at all. A batch whose folder already
-exists was committed before; when Spark replays it after a restart the sink
-leaves it as it is, so a replay adds and loses nothing and the first
-commit's generated values (times, reading ids) stay.
+"""A micro-batch sink on plain Parquet folders that survives a crash at any point.
+
+Each attempt at a micro-batch writes a folder of its own,
+``<table>/batch_id=N/attempt=A``. Then one small record with the batch, the attempt
+and its row count commits it. Readers take committed attempts only, and a replay
+after a restart skips a batch only if its record is there, so every batch counts
+exactly once. Nothing is renamed, which object stores could not do at once.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.sources.paths import exists, hadoop_path
 
+COMMIT = "batch_id long, attempt string, n long"
+
+
+def commits_folder(table: str) -> str:
+    return f"{table.rstrip('/')}_commits"
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/batch_id={batch_id}"
+
+def _record(table: str, batch_id: int) -> str:
+    return f"{commits_folder(table)}/batch-{batch_id}.json"
 
 
 def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return exists(spark, batch_folder(table, batch_id))
+    """Whether the batch has a complete record; one that a crash cut short does not count."""
+    path = _record(table, batch_id)
+    return exists(spark, path) and spark.read.schema(COMMIT).json(path).where("attempt is not null and n is not null").count() > 0
+
+
+def commit(spark: SparkSession, table: str, batch_id: int, attempt: str, n: int) -> None:
+    path, fs = hadoop_path(spark, _record(table, batch_id))
+    out = fs.create(path, True)
+    out.write(bytearray(json.dumps({"batch_id": batch_id, "attempt": attempt, "n": n}), "utf-8"))
+    out.close()
 
 
 def publish_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int) -> bool:
-    """Write ``df`` as batch ``batch_id`` of ``table`` unless it is already there.
+    """Write ``df`` as batch ``batch_id`` of ``table`` unless it is committed already.
 
     Returns True when this call committed the batch.
     """
     if is_committed(spark, table, batch_id):
         return False
-    attempt = f"{table.rstrip('/')}/_attempts/batch_id={batch_id}-{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
-    source, fs = hadoop_path(spark, attempt)
-    target, _ = hadoop_path(spark, batch_folder(table, batch_id))
-    fs.mkdirs(target.getParent())
-    if not fs.rename(source, target):
-        raise RuntimeError(f"could not publish micro-batch {batch_id} of {table}")
+    attempt = uuid.uuid4().hex
+    folder = f"{table.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
+    df.write.parquet(folder)
+    commit(spark, table, batch_id, attempt, spark.read.schema(df.schema).parquet(folder).count())
     return True
+
+
+def commits(spark: SparkSession, table: str) -> DataFrame:
+    """(batch_id, attempt, n) of the committed micro-batches."""
+    folder = commits_folder(table)
+    if not exists(spark, folder):
+        return spark.createDataFrame([], COMMIT)
+    return spark.read.schema(COMMIT).json(folder).where("attempt is not null and n is not null")
+
+
+def committed_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of all committed micro-batches; ``schema`` includes batch_id."""
+    done = commits(spark, table)
+    if not exists(spark, table):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields, StructField("attempt", StringType())])).parquet(table)
+    return rows.join(done, ["batch_id", "attempt"], "left_semi").select(schema.fieldNames())

@@ -43,8 +43,8 @@ def test_mean_label_is_exact_half_up(spark, pairs):
 def test_sensor_mean_is_exact_half_up_from_parts(spark, pairs):
     df = spark.createDataFrame(pairs, "cents long, n long")
     whole = F.call_function("div", F.col("cents") - F.pmod("cents", F.lit(100)), F.lit(100)).cast("decimal(38,0)")
-    fraction = F.pmod("cents", F.lit(100))
-    got = [r.avg for r in df.select(sn.half_up_mean(whole, fraction, F.col("n"), 2).alias("avg")).collect()]
+    fraction = (F.pmod("cents", F.lit(100)) * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(38,24)")
+    got = [r.avg for r in df.select(sn.half_up_mean(whole, fraction, F.col("n")).alias("avg")).collect()]
     want = [float(half_up_text(Fraction(c, 100 * n))) for c, n in pairs]
     assert got == want
 
