@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from marquee.session import build_session
 
 
-def parser(description: str) -> argparse.ArgumentParser:
+def parser(description: str, tables: bool = True) -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(description=description)
-    p.add_argument("--tables", required=True, help="folder holding the raw Parquet tables")
+    p.add_argument("--tables", required=tables, help="folder holding the raw Parquet tables")
     p.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     p.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark setting")
     return p

@@ -250,3 +250,24 @@ def user_genre_profile(movies: DataFrame, ratings: DataFrame, min_ratings: int =
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
     return grouped.where(F.col("n_ratings") >= F.lit(min_ratings))
+
+
+def liked_together(movies: DataFrame, ratings: DataFrame, movieid: int = 318, center: float = 2.5) -> DataFrame:
+    """Catalog movies that fans of one movie like, and how much more often than users in general.
+
+    A user likes a movie rated above ``center``. Likes are counted per movie
+    before the catalog is joined, so a movie that very many users like is one row
+    per task by then.
+    """
+    likes = ratings.where(F.col("rating") > F.lit(center)).select("userid", "movieid")
+    fans = likes.where(F.col("movieid") == F.lit(movieid)).select("userid", F.lit(True).alias("_fan"))
+    counts = likes.join(fans, "userid", "left").groupBy("movieid").agg(
+        F.count("_fan").alias("n_both"), F.count(F.lit(1)).alias("n_likes")
+    )
+    n_fans = fans.agg(F.count("userid")).scalar()
+    n_users = likes.agg(F.count_distinct("userid")).scalar()
+    liked = counts.where((F.col("n_both") > 0) & (F.col("movieid") != F.lit(movieid))).select(
+        "movieid", "n_both", "n_likes", ((F.col("n_both") / n_fans) / (F.col("n_likes") / n_users)).alias("lift")
+    )
+    titled = liked.join(movies.select("movieid", "title"), "movieid")
+    return titled.select("movieid", "title", "n_both", "n_likes", "lift").orderBy(F.col("n_both").desc(), "movieid")

@@ -69,16 +69,24 @@ def rated_keys(log: DataFrame) -> DataFrame:
     return valid_ratings(log).select(*RATINGS_KEY).distinct()
 
 
+def incoming_ratings(incoming_log: DataFrame) -> DataFrame:
+    """One valid row per key of a delivered file; see ``rejected_ratings`` for the invalid ones."""
+    return latest_per_key(valid_ratings(incoming_log))
+
+
+def kept_ratings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored rows whose key the incoming rows do not replace."""
+    return stored.select(*RATING_COLUMNS).join(incoming.select(*RATINGS_KEY), list(RATINGS_KEY), "left_anti")
+
+
 def merge_rating_batch(stored: DataFrame, incoming_log: DataFrame) -> DataFrame:
     """Merge one delivered file into stored current ratings.
 
-    Invalid incoming rows are dropped (see ``rejected_ratings``); the rest are
-    reduced to one per key; every incoming key replaces the stored row,
-    whatever the two times, and new keys are inserted.
+    Every incoming key replaces the stored row, whatever the two times, and new
+    keys are inserted.
     """
-    incoming = latest_per_key(valid_ratings(incoming_log))
-    kept = stored.select(*RATING_COLUMNS).join(incoming.select(*RATINGS_KEY), list(RATINGS_KEY), "left_anti")
-    return kept.unionByName(incoming)
+    incoming = incoming_ratings(incoming_log)
+    return kept_ratings(stored, incoming).unionByName(incoming)
 
 
 def load_batch_report(log: DataFrame) -> DataFrame:
@@ -106,6 +114,29 @@ def load_batch_report(log: DataFrame) -> DataFrame:
     ).orderBy("load_batch")
 
 
+def _batch_winners(log: DataFrame) -> DataFrame:
+    """Each batch's winning row per key: latest time, then highest rating."""
+    per_key = Window.partitionBy(*RATINGS_KEY, "load_batch").orderBy(
+        F.col("time").desc_nulls_last(), F.col("rating").desc()
+    )
+    return valid_ratings(log).withColumn("_pick", F.row_number().over(per_key)).where(F.col("_pick") == 1)
+
+
+def rating_history(log: DataFrame) -> DataFrame:
+    """Every rating and time a key held, with the batch that brought it and the one that replaced it.
+
+    The rows with from_batch <= b and to_batch NULL or above b are the current
+    ratings after batch b. A batch that delivers the held rating and time again
+    starts no new row.
+    """
+    by_batch = Window.partitionBy(*RATINGS_KEY).orderBy("load_batch")
+    held = F.struct("rating", "time")
+    changed = _batch_winners(log).withColumn("_same", held.eqNullSafe(F.lag(held).over(by_batch))).where("not _same")
+    return changed.select(
+        *RATING_COLUMNS, F.col("load_batch").alias("from_batch"), F.lead("load_batch").over(by_batch).alias("to_batch")
+    )
+
+
 def rating_change_by_batch(log: DataFrame) -> DataFrame:
     """Per load_batch: keys it replaced, how many changed their star value, and the mean change.
 
@@ -115,12 +146,8 @@ def rating_change_by_batch(log: DataFrame) -> DataFrame:
     limited map-side before the shuffle, so repeated copies of a row collapse
     early; the per-key window then runs over that key's few deliveries.
     """
-    per_key = Window.partitionBy(*RATINGS_KEY, "load_batch").orderBy(
-        F.col("time").desc_nulls_last(), F.col("rating").desc()
-    )
-    winners = valid_ratings(log).withColumn("_pick", F.row_number().over(per_key)).where(F.col("_pick") == 1)
     history = Window.partitionBy(*RATINGS_KEY).orderBy("load_batch")
-    compared = winners.withColumn("_old", F.lag("rating").over(history))
+    compared = _batch_winners(log).withColumn("_old", F.lag("rating").over(history))
     replaced = F.col("_old").isNotNull()
     return compared.groupBy("load_batch").agg(
         F.count_if(replaced).alias("n_replaced"),

@@ -332,3 +332,16 @@ def user_genre_profile(spark: SparkSession, root: str, min_ratings: int = 5) ->
 USER_GENRE_PROFILE_SQL = _MR + """, mg AS (SELECT movieid, unnest(genres) AS genre FROM movies)
 SELECT r.userid, genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating
 FROM ratings r JOIN mg USING (movieid) GROUP BY r.userid, genre HAVING count(*) >= 5"""
+
+
+def liked_together(spark: SparkSession, root: str, movieid: int = 318) -> DataFrame:
+    """Other movies that fans of one movie like, with how much more often than users in general."""
+    return act.liked_together(inputs.movies(spark, root), inputs.ratings(spark, root), movieid)
+
+
+LIKED_TOGETHER_SQL = _MR + """, likes AS (SELECT userid, movieid FROM ratings WHERE rating > 2.5),
+fans AS (SELECT userid FROM likes WHERE movieid = 318)
+SELECT l.movieid, any_value(m.title) AS title, count(f.userid) AS n_both, count(*) AS n_likes,
+       (count(f.userid) / (SELECT count(userid) FROM fans)) / (count(*) / (SELECT count(DISTINCT userid) FROM likes)) AS lift
+FROM likes l JOIN movies m USING (movieid) LEFT JOIN fans f ON l.userid = f.userid
+WHERE l.movieid <> 318 GROUP BY l.movieid HAVING count(f.userid) > 0 ORDER BY n_both DESC, l.movieid"""

@@ -20,13 +20,19 @@ _T = with_ctes(TAGS_CTE)
 
 
 def load_ratings(
-    spark: SparkSession, root: str, stored: str | None = None, out: str | None = None, rejects: str | None = None
+    spark: SparkSession,
+    root: str,
+    stored: str | None = None,
+    out: str | None = None,
+    rejects: str | None = None,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Load every rating file: quarantine invalid rows, upsert the rest, store by user.
 
     The stored table holds one current rating per (userid, movieid) and is
     clustered by userid then movieid. With ``stored`` (an earlier version),
     the loaded keys replace stored rows and other stored keys stay.
+    ``num_files`` sets how many files the table gets.
     """
     base = out or work_dir(spark, "ratings")
     log = read_raw(spark, root, "rating_log")
@@ -34,7 +40,7 @@ def load_ratings(
     current = rt.current_ratings(log)
     if stored is not None:
         current = upsert(spark.read.schema(RATINGS).parquet(stored), current, RATINGS_KEY)
-    return write_version(spark, current, base, RATINGS_KEY)
+    return write_version(spark, current, base, RATINGS_KEY, num_files)
 
 
 LOAD_RATINGS_SQL = _R + 'SELECT userid, movieid, rating, "time" FROM ratings'
@@ -57,7 +63,9 @@ def merge_rating_batch(
 
     ``stored`` is the table version holding the current ratings of the files
     before ``b``; without it that state is first built from those files of
-    the log and stored. The merged table goes to a new folder.
+    the log and stored. The merged table goes to a new folder: stored rows are
+    copied as they lie, without a shuffle while the incoming keys are few enough
+    to be broadcast, and the incoming rows become clustered files of their own.
     """
     log = read_raw(spark, root, "rating_log")
     if b is None:
@@ -69,8 +77,10 @@ def merge_rating_batch(
         write_clustered(before, stored, RATINGS_KEY)
     incoming = log.where(F.col("load_batch") == F.lit(b))
     rt.rejected_ratings(incoming).write.parquet(f"{base}-rejects")
-    merged = rt.merge_rating_batch(spark.read.schema(RATINGS).parquet(stored), incoming)
-    return write_version(spark, merged, base, RATINGS_KEY)
+    incoming = write_version(spark, rt.incoming_ratings(incoming), f"{base}-incoming", RATINGS_KEY)
+    rt.kept_ratings(spark.read.schema(RATINGS).parquet(stored), incoming).write.parquet(base)
+    write_clustered(incoming, base, RATINGS_KEY, mode="append")
+    return spark.read.schema(RATINGS).parquet(base)
 
 
 MERGE_RATING_BATCH_SQL = f"""WITH last AS (SELECT max(load_batch) AS b FROM rating_log)
@@ -91,13 +101,13 @@ RATINGS_BY_MOVIE_TABLE_SQL = _R + 'SELECT movieid, userid, rating, "time" FROM r
 
 
 def load_tags(
-    spark: SparkSession, root: str, out: str | None = None, rejects: str | None = None
+    spark: SparkSession, root: str, out: str | None = None, rejects: str | None = None, num_files: int | None = None
 ) -> DataFrame:
     """Load every tag file: quarantine rows without tag or time, keep each occurrence once, store by user."""
     base = out or work_dir(spark, "tags")
     log = read_raw(spark, root, "tag_log")
     tg.rejected_tags(log).write.parquet(rejects or f"{base}-rejects")
-    return write_version(spark, tg.tag_rows(log), base, TAGS_KEY)
+    return write_version(spark, tg.tag_rows(log), base, TAGS_KEY, num_files)
 
 
 LOAD_TAGS_SQL = _T + 'SELECT userid, movieid, tag, "time" FROM tags'
@@ -140,8 +150,8 @@ FROM delivered d LEFT JOIN keyed k USING (load_batch) ORDER BY d.load_batch"""
 def ratings_of_user(spark: SparkSession, root: str, userid: int = 65157, table: str | None = None) -> DataFrame:
     """A user's current ratings, read as a keyed lookup.
 
-    With ``table`` (a stored user-keyed ratings folder) the filter is pushed
-    into the clustered Parquet scan; otherwise the ratings are derived.
+    On stored ratings (a ``Warehouse``, or ``table``, a user-keyed folder) the filter
+    is pushed into the clustered Parquet scan; otherwise the ratings are derived.
     """
     source = spark.read.parquet(table) if table else inputs.ratings(spark, root)
     return act.ratings_of_user(lookup_by_key(source, "userid", userid), userid)
@@ -152,7 +162,7 @@ RATINGS_OF_USER_SQL = _R + 'SELECT movieid, rating, "time" FROM ratings WHERE us
 
 def ratings_of_movie(spark: SparkSession, root: str, movieid: int = 318, table: str | None = None) -> DataFrame:
     """A movie's current ratings, read as a keyed lookup on the movie-keyed copy when given."""
-    source = spark.read.parquet(table) if table else inputs.ratings(spark, root)
+    source = spark.read.parquet(table) if table else inputs.ratings(spark, root, by="movie")
     return act.ratings_of_movie(lookup_by_key(source, "movieid", movieid), movieid)
 
 
@@ -161,7 +171,7 @@ RATINGS_OF_MOVIE_SQL = _R + 'SELECT userid, rating, "time" FROM ratings WHERE mo
 
 def tags_of_movie(spark: SparkSession, root: str, movieid: int = 318, table: str | None = None) -> DataFrame:
     """A movie's tag rows, read as a keyed lookup on the movie-keyed copy when given."""
-    source = spark.read.parquet(table) if table else inputs.tags(spark, root)
+    source = spark.read.parquet(table) if table else inputs.tags(spark, root, by="movie")
     return act.tags_of_movie(lookup_by_key(source, "movieid", movieid), movieid)
 
 
@@ -195,6 +205,40 @@ TOP_TAGS_SQL = _T + """SELECT tag, count(*) AS n, count(DISTINCT movieid) AS n_m
 FROM tags GROUP BY tag ORDER BY n DESC, tag"""
 
 
+def unify_tag_spellings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the tag rows with one agreed spelling of each tag as ``clean_tag``."""
+    return write_version(spark, tg.unify_spellings(inputs.tags(spark, root)), out or work_dir(spark, "clean-tags"), TAGS_KEY)
+
+
+UNIFY_TAG_SPELLINGS_SQL = _T + r""", spellings AS (
+  SELECT tag, count(*) AS n,
+         trim(regexp_replace(nfc_normalize(lower(tag)), '[\x00-\x20]+', ' ', 'g'), ' ') AS k
+  FROM tags GROUP BY tag
+), best AS (SELECT k, first(tag ORDER BY n DESC, tag) AS clean_tag FROM spellings GROUP BY k)
+SELECT userid, movieid, tag, "time", clean_tag FROM tags JOIN spellings USING (tag) JOIN best USING (k)"""
+
+
+def rating_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every rating that a user and movie held, with the files that brought and replaced it."""
+    history = rt.rating_history(read_raw(spark, root, "rating_log"))
+    return write_version(spark, history, out or work_dir(spark, "rating-history"), (*RATINGS_KEY, "from_batch"))
+
+
+RATING_HISTORY_SQL = f"""WITH winners AS (
+  SELECT userid, movieid, rating, "time", load_batch FROM (
+    SELECT *, row_number() OVER (PARTITION BY userid, movieid, load_batch
+                                 ORDER BY "time" DESC NULLS LAST, rating DESC) AS rn
+    FROM rating_log WHERE {VALID_RATING}
+  ) AS ranked WHERE rn = 1
+), compared AS (
+  SELECT *, lag(rating) OVER w AS old, lag("time") OVER w AS old_time
+  FROM winners WINDOW w AS (PARTITION BY userid, movieid ORDER BY load_batch)
+)
+SELECT userid, movieid, rating, "time", load_batch AS from_batch,
+       lead(load_batch) OVER (PARTITION BY userid, movieid ORDER BY load_batch) AS to_batch
+FROM compared WHERE old IS NULL OR rating <> old OR "time" IS DISTINCT FROM old_time"""
+
+
 def rating_trend(spark: SparkSession, root: str) -> DataFrame:
     """Current ratings, raters and mean rating per UTC year in which the ratings were given."""
     return act.rating_trend(inputs.ratings(spark, root))

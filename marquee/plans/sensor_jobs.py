@@ -148,3 +148,19 @@ def sensor_message_averages(spark: SparkSession, root: str, out: str | None = No
     query.awaitTermination()
     return ss.running_averages(spark, f"{base}/state_updates")
 
+
+def sensor_jumps(spark: SparkSession, root: str, max_jump: float = 4.0, out: str | None = None) -> DataFrame:
+    """Stream the messages and list readings that jump away from their sensor's previous one."""
+    from marquee.streaming import sensor_stream as ss
+
+    base = out or work_dir(spark, "sensor-jumps")
+    query = ss.start_jump_watch(_message_stream(spark, root), f"{base}/jumps", f"{base}/_checkpoint", max_jump, available_now=True)
+    query.awaitTermination()
+    return ss.stored_jumps(spark, f"{base}/jumps")
+
+
+SENSOR_JUMPS_SQL = "WITH " + _FIELDS + """, readings AS (
+  SELECT seq, lower(s) AS sensorid, CAST(t AS DOUBLE) AS temperature FROM checked WHERE good_sensor AND good_temperature
+), paired AS (SELECT *, lag(temperature) OVER (PARTITION BY sensorid ORDER BY seq) AS previous FROM readings)
+SELECT seq, sensorid, temperature, previous, temperature - previous AS jump FROM paired
+WHERE abs(temperature - previous) > 4"""

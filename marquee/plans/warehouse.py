@@ -3,61 +3,36 @@
 The catalog, the current ratings and the tag rows are each computed once and
 stored clustered by their key. The movie-keyed copies are re-keyed from the
 stored user-keyed tables, so the rating log is deduplicated only once.
-Analytics can then read the stored tables through the same operators.
+Every job that starts from the catalog, current ratings or tag rows takes the
+resulting ``Warehouse`` in place of the folder of raw tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import catalog_jobs, rating_jobs
 from marquee.plans.oracle_views import MOVIES_CTE, RATINGS_CTE, TAGS_CTE, VALID_RATING, with_ctes
-from marquee.schemas import MOVIES, RATINGS, TAGS
 from marquee.session import work_dir
 from marquee.sources.store import write_clustered
+from marquee.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """Paths of the stored tables of one load."""
+def build_warehouse(spark: SparkSession, root: str, out: str | None = None, num_files: int | None = None) -> Warehouse:
+    """Store the catalog, both rating copies, both tag copies and the rejects under ``out``.
 
-    movies: str
-    ratings_by_user: str
-    ratings_by_movie: str
-    tags_by_user: str
-    tags_by_movie: str
-    rating_rejects: str
-    tag_rejects: str
-
-    @classmethod
-    def under(cls, base: str) -> "Warehouse":
-        base = base.rstrip("/")
-        return cls(*(f"{base}/{name}" for name in cls.__dataclass_fields__))
-
-    def movies_df(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MOVIES).parquet(self.movies)
-
-    def ratings_df(self, spark: SparkSession, by: str = "user") -> DataFrame:
-        path = self.ratings_by_user if by == "user" else self.ratings_by_movie
-        return spark.read.schema(RATINGS).parquet(path)
-
-    def tags_df(self, spark: SparkSession, by: str = "user") -> DataFrame:
-        path = self.tags_by_user if by == "user" else self.tags_by_movie
-        return spark.read.schema(TAGS).parquet(path)
-
-
-def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> Warehouse:
-    """Store the catalog, both rating copies, both tag copies and the rejects under ``out``."""
+    ``num_files`` is the number of files of each rating and tag table.
+    """
     wh = Warehouse.under(out or work_dir(spark, "warehouse"))
     catalog_jobs.load_movie_catalog(spark, root, out=wh.movies)
-    by_user = rating_jobs.load_ratings(spark, root, out=wh.ratings_by_user, rejects=wh.rating_rejects)
-    write_clustered(by_user.select("movieid", "userid", "rating", "time"), wh.ratings_by_movie, ("movieid", "userid"))
-    tags = rating_jobs.load_tags(spark, root, out=wh.tags_by_user, rejects=wh.tag_rejects)
-    write_clustered(
-        tags.select("movieid", "userid", "tag", "time"), wh.tags_by_movie, ("movieid", "userid", "tag", "time")
-    )
+    by_user = rating_jobs.load_ratings(spark, root, out=wh.ratings_by_user, rejects=wh.rating_rejects, num_files=num_files)
+    by_movie = by_user.select("movieid", "userid", "rating", "time")
+    write_clustered(by_movie, wh.ratings_by_movie, ("movieid", "userid"), num_files=num_files)
+    tags = rating_jobs.load_tags(spark, root, out=wh.tags_by_user, rejects=wh.tag_rejects, num_files=num_files)
+    by_movie = tags.select("movieid", "userid", "tag", "time")
+    write_clustered(by_movie, wh.tags_by_movie, by_movie.columns, num_files=num_files)
     return wh
 
 

@@ -2,7 +2,9 @@
 
 The files carry a header and columns by position (movies: id, title, genres;
 ratings: user, movie, rating, epoch seconds; tags: user, movie, tag, epoch
-seconds). Doubled quotes escape quotes inside quoted titles.
+seconds). Doubled quotes escape quotes inside quoted texts. Nothing between two
+commas is a NULL, two quotes are an empty text. Titles and tags may hold line
+breaks, so one catalog or tag file is read by one task; deliver large ones in parts.
 """
 
 from __future__ import annotations
@@ -35,13 +37,19 @@ _TAGS_CSV = StructType(
 )
 
 
+# Spark reads both empty fields and empty texts as NULL unless NULL has a text of its own.
+_NULL = "\x00NULL\x00"
+_FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _parsed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed fields of each record, with its text if a field cannot be read as ``record``."""
     raw = StructType([StructField(field.name, StringType()) for field in schema])
-    rows = spark.read.schema(raw).csv(path, header=True, quote='"', escape='"', mode="PERMISSIVE")
+    has_text = schema != _RATINGS_CSV
+    rows = spark.read.schema(raw).options(**_FORMAT).csv(path, header=True, multiLine=has_text, nullValue=_NULL)
     fields = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     unreadable = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in fields.items()))
-    record = F.when(unreadable, F.to_csv(F.struct(*fields)))
+    record = F.when(unreadable, F.to_csv(F.struct(*fields), _FORMAT))
     return rows.select(*(value.alias(name) for name, value in fields.items()), record.alias("record"))
 
 

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.operators import sensors as sn
 from marquee.schemas import READINGS, SENSOR_MESSAGES
 from marquee.sources.paths import is_directory
-from marquee.streaming.sink import commits, committed_rows, publish_batch
+from marquee.streaming.sink import batch_rows, commits, committed_rows, publish_batch, rows_after
 
 DEFAULT_TRIGGER = "500 milliseconds"
 # A backlog is taken in micro-batches of about this size; no file is left out.
@@ -129,14 +129,35 @@ def batch_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
 
 
+#: Running averages are gathered into a snapshot after so many micro-batches.
+SNAPSHOT_BATCHES = 100
+_TOTALS = "n long, whole_total decimal(38,0), fraction_total decimal(38,24), plain_total double, n_large long"
+
+
+def _latest_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Each sensor's newest totals, from the newest snapshot and the updates after it."""
+    schema = StructType.fromDDL(f"sensorid string, {_TOTALS}, batch_id long")
+    snapshots = f"{table}_snapshots"
+    newest = commits(spark, snapshots).agg(F.max("batch_id")).first()[0]
+    updates = rows_after(spark, table, schema, -1 if newest is None else newest)
+    if newest is not None:
+        updates = updates.unionByName(batch_rows(spark, snapshots, schema, newest))
+    names = [part.split()[0] for part in _TOTALS.split(", ")]
+    latest = updates.groupBy("sensorid").agg(F.max_by(F.struct(*names), "batch_id").alias("s"))
+    return latest.select("sensorid", "s.*")
+
+
 class _AveragesBatch:
-    """foreachBatch body for running averages: store the updated per-sensor totals."""
+    """foreachBatch body for running averages: store the updated per-sensor totals, and at times all of them."""
 
     def __init__(self, table: str):
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch.sparkSession, batch, self.table, batch_id)
+        spark = batch.sparkSession
+        publish_batch(spark, batch, self.table, batch_id)
+        if (batch_id + 1) % SNAPSHOT_BATCHES == 0:
+            publish_batch(spark, _latest_totals(spark, self.table), f"{self.table}_snapshots", batch_id)
 
 
 def start_running_averages(
@@ -163,8 +184,48 @@ def start_running_averages(
 
 def running_averages(spark: SparkSession, table: str) -> DataFrame:
     """The latest state of each sensor: count and mean rounded half up to 0.01."""
-    totals = "n long, whole_total decimal(38,0), fraction_total decimal(38,24), plain_total double, n_large long"
-    schema = StructType.fromDDL(f"sensorid string, {totals}, batch_id long")
-    names = [part.split()[0] for part in totals.split(", ")]
-    latest = committed_rows(spark, table, schema).groupBy("sensorid").agg(F.max_by(F.struct(*names), "batch_id").alias("s"))
-    return sn.averages_from_totals(latest.select("sensorid", "s.*"))
+    return sn.averages_from_totals(_latest_totals(spark, table))
+
+
+_LAST = StructType.fromDDL("seq long, sensorid string, temperature double")
+_JUMPS = StructType.fromDDL("seq long, sensorid string, temperature double, previous double, jump double")
+
+
+class _JumpsBatch:
+    """foreachBatch body: store the jumps, then each sensor's last reading for the next micro-batch."""
+
+    def __init__(self, table: str, max_jump: float):
+        self.table, self.max_jump = table, max_jump
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, last = batch.sparkSession, f"{self.table}_last"
+        before = batch_rows(spark, last, _LAST, batch_id - 1)
+        readings = sn.parse_messages(batch).withColumn("_new", F.lit(True))
+        readings = readings.unionByName(before.withColumn("_new", F.lit(False)))
+        found = sn.jumps(readings, self.max_jump).where("_new").drop("_new")
+        publish_batch(spark, found, self.table, batch_id)
+        newest = readings.groupBy("sensorid").agg(F.max_by(F.struct("seq", "temperature"), "seq").alias("r"))
+        publish_batch(spark, newest.select("r.seq", "sensorid", "r.temperature"), last, batch_id)
+
+
+def start_jump_watch(
+    messages: DataFrame,
+    table: str,
+    checkpoint: str,
+    max_jump: float = 4.0,
+    trigger: str | None = DEFAULT_TRIGGER,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Store readings more than ``max_jump`` degrees away from the same sensor's previous one.
+
+    Messages are expected in seq order from one micro-batch to the next; within a
+    micro-batch their order does not matter.
+    """
+    writer = messages.writeStream.foreachBatch(_JumpsBatch(table, max_jump)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def stored_jumps(spark: SparkSession, table: str) -> DataFrame:
+    """All jumps found so far."""
+    return committed_rows(spark, table, StructType([*_JUMPS, StructField("batch_id", LongType())])).drop("batch_id")

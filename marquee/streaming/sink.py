@@ -13,6 +13,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.sources.paths import exists, hadoop_path
@@ -63,6 +64,24 @@ def commits(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(COMMIT).json(folder).where("attempt is not null and n is not null")
 
 
+def _attempts(spark: SparkSession, table: str, schema: StructType, done: list) -> DataFrame:
+    folders = [f"{table.rstrip('/')}/batch_id={r.batch_id}/attempt={r.attempt}" for r in done]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders)
+
+
+def batch_rows(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows of one micro-batch; none if it is not committed. No other batch is looked at."""
+    known = is_committed(spark, table, batch_id)
+    return _attempts(spark, table, schema, spark.read.schema(COMMIT).json(_record(table, batch_id)).collect() if known else [])
+
+
+def rows_after(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows of the micro-batches committed after ``batch_id``, which should be few."""
+    return _attempts(spark, table, schema, commits(spark, table).where(F.col("batch_id") > batch_id).collect())
+
+
 def committed_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The rows of all committed micro-batches; ``schema`` includes batch_id."""
     done = commits(spark, table)
