@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from marquee.operators import sensors as sn
 from marquee.schemas import READINGS, SENSOR_MESSAGES
@@ -187,8 +187,8 @@ def running_averages(spark: SparkSession, table: str) -> DataFrame:
     return sn.averages_from_totals(_latest_totals(spark, table))
 
 
-_LAST = StructType.fromDDL("seq long, sensorid string, temperature double")
-_JUMPS = StructType.fromDDL("seq long, sensorid string, temperature double, previous double, jump double")
+_LAST = StructType(READINGS.fields[:3])  # seq, sensorid, temperature
+_JUMPS = StructType([*_LAST, StructField("previous", DoubleType()), StructField("jump", DoubleType())])
 
 
 class _JumpsBatch:

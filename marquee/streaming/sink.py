@@ -68,7 +68,7 @@ def _attempts(spark: SparkSession, table: str, schema: StructType, done: list) -
     folders = [f"{table.rstrip('/')}/batch_id={r.batch_id}/attempt={r.attempt}" for r in done]
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(*folders)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(schema.fieldNames())
 
 
 def batch_rows(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
