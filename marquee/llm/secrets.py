@@ -164,12 +164,13 @@ def find_credentials(docs: DataFrame, model: CredentialModel) -> DataFrame:
 
     def spans(text: str) -> list[dict]:
         known = known_credentials(text)
-        taken = [(start, end) for start, _, end, _ in known]
-        further = [
-            (m.start(), len(KINDS), m.end(), m[0])
-            for m in _CANDIDATE.finditer(text)
-            if not any(start < m.end() and m.start() < end for start, end in taken) and model.looks_secret(m[0])
-        ]
+        further, passed, taken = [], 0, 0  # ``taken``: where the known ones before a candidate's end stop
+        for m in _CANDIDATE.finditer(text):
+            while passed < len(known) and known[passed][0] < m.end():
+                taken = max(taken, known[passed][2])
+                passed += 1
+            if taken <= m.start() and model.looks_secret(m[0]):
+                further.append((m.start(), len(KINDS), m.end(), m[0]))
         return [dict(kind=kinds[kind], start=start, end=end, text=text[start:end]) for start, kind, end, _ in sorted(known + further)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
