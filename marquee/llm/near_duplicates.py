@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.tables import stored
@@ -59,14 +59,15 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of each document; a null text counts as an empty one."""
+    """(doc_id, text_hash, fingerprint) of each document; a null text counts as an empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(text or b"", width) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
+            values = [fingerprint(text or b"", width) for text in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values, pa.int64())], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def _flips() -> list[list[int]]:
@@ -152,6 +153,16 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return placed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, width: int, max_bits: int) -> DataFrame:
+    """The fingerprints with their group: ``root``, one of its fingerprints, and ``component_id``."""
+    found = stored(fingerprints(docs, width), "fingerprints")
+    distinct = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    joined = connected_components(links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(joined, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return found.join(rooted.join(lowest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are chained by steps of at most ``max_bits`` bits.
 
@@ -160,22 +171,28 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits:
     fingerprint 0. Rows without a doc_id keep their fingerprint and never name a
     group that has another id. Other columns of ``docs`` are not used.
     """
-    found = stored(fingerprints(docs, width), "fingerprints")
-    distinct = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    joined = connected_components(links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(joined, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return found.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, width, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat one doc_id stay or go together; rows without a doc_id stay.
+    This also holds for rows that repeat a doc_id: different texts under one id are
+    judged apart, and of equal rows one stays. A row without a doc_id stays only
+    where its group has no id at all.
     """
-    repeats = near_duplicate_groups(docs, width, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    groups = stored(_grouped(docs, width, max_bits).select("doc_id", "text_hash", "root", "component_id"), "duplicate-groups")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    contested = groups.where(is_first).groupBy("root").count().where("count > 1").select("root")
+    # Few groups have several rows with the smallest id; only these are numbered.
+    tied = stored(groups.where(is_first).join(contested, "root").select("doc_id", "text_hash", "root").distinct(), "tied-rows")
+    gone = groups.where(~is_first).select("doc_id", "text_hash").distinct().unionByName(tied.drop("root"))
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    number = F.row_number().over(Window.partitionBy("root").orderBy("hash"))
+    one_each = rows.join(tied, same).withColumn("number", number).where("number = 1")
+    return rows.join(gone, same, "left_anti").select("row.*").unionByName(one_each.select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

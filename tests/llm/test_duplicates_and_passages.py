@@ -58,7 +58,16 @@ def test_texts_group_by_fingerprint(spark):
     docs = spark.createDataFrame(rows, DOCS)
     found = sorted((r.doc_id or 0, r.component_id) for r in near_duplicate_groups(docs).collect())
     assert found == [(0, 3), (2, 2), (2, 2), (3, 3), (4, 4), (5, 3), (8, 4), (9, 3)]
-    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(docs).collect()) == [0, 2, 2, 3, 4]
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [2, 3, 4]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(200)) for name in "abcd"]
+    rows = [(5, texts[0], 1), (5, texts[1], 2), (3, texts[1], 3), (None, texts[2], 4), (None, texts[2], 4), (None, texts[3], 5), (7, texts[3] + " end", 6), (7, texts[3], 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, root int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.root for r in kept.collect()) == [1, 3, 4, 6]
 
 
 def test_a_text_in_parts_has_the_same_fingerprint(monkeypatch):
