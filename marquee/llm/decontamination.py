@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marquee.llm.tables import broadcast_if_small, stored
+from marquee.llm.tables import broadcast_if_small, row_key, stored
 from marquee.session import table_path
 
 WINDOW_WORDS = 10
@@ -105,9 +105,13 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Keep the documents that hold no window of a benchmark item."""
-    found = stored(benchmark_hits(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(docs.columns)
+    """Keep the documents that hold no window of a benchmark item.
+
+    Each row is judged by its own text, also where doc_id is missing or repeats.
+    """
+    hits = benchmark_hits(docs.select(row_key().alias("doc_id"), "text"), items)
+    found = stored(hits.select(F.col("doc_id").alias("_contaminated")).distinct(), "contaminated")
+    return docs.join(broadcast_if_small(found), row_key() == F.col("_contaminated"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marquee.llm.tables import labelled_sample, text_remainder
+from marquee.llm.tables import labelled_sample, row_key, text_remainder
 from marquee.llm.words import LETTERS, Words, per_document, split_words
 from marquee.session import table_path
 
@@ -185,10 +185,12 @@ def learn_field(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Fie
 def keep_identified(docs: DataFrame, field: Field) -> DataFrame:
     """Drop the documents without a language: those with a null text or no letter.
 
-    Rows without a doc_id stay. The columns are those of ``docs``.
+    Each row is judged by its own text, also where doc_id is missing or repeats.
+    The columns are those of ``docs``.
     """
-    unknown = label_languages(docs, field).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    labelled = label_languages(docs.select(row_key().alias("doc_id"), "text"), field)
+    unknown = labelled.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("_unknown")).distinct()
+    return docs.join(unknown, row_key() == F.col("_unknown"), "left_anti")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

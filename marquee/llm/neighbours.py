@@ -98,7 +98,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     # Of many copies of one vector, only those with the smallest ids can be answers.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    candidates = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    candidates = usable.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     held = stored(_hashed(candidates, longest, level, 1, tables), "neighbour-buckets")
     blocks = held.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))  # a row for each table and axis
     placed = held.join(F.broadcast(blocks), "bucket").select("bucket", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), "vec_id", "embedding")

@@ -24,6 +24,11 @@ def text_remainder(doc_id: str | Column, modulus: int) -> Column:
     return F.crc32(doc_id.cast("string")) % modulus
 
 
+def row_key() -> Column:
+    """A hash of doc_id and text, which tells rows apart where ids are missing or repeat."""
+    return F.xxhash64("doc_id", "text")
+
+
 def labelled_sample(df: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label value, chosen by a hash of doc_id.
 

@@ -117,6 +117,6 @@ def test_benchmark_passages_equal_brute_force(spark, seed):
 
 def test_only_clean_documents_stay(spark):
     item = "one two three four five six seven eight nine ten eleven"
-    docs = spark.createDataFrame([(1, f"start {item} end"), (2, "one two three four five"), (3, None), (None, item)], DOCS)
+    docs = spark.createDataFrame([(1, f"start {item} end"), (2, "one two three four five"), (3, None), (None, item), (None, "six"), (1, "six")], DOCS)
     kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "six"), (1, "six"), (2, "one two three four five"), (3, "")]

@@ -27,8 +27,9 @@ def test_languages_of_plain_and_switching_texts(spark):
     found = language.label_languages(spark.createDataFrame(tests, DOCS), field).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found] == ["xx", "yy", "und", "und", "und"]
     assert [(r.lang, r.words) for r in found[1].runs] == [("xx", 20), ("yy", 60)]
-    kept = language.keep_identified(spark.createDataFrame(tests, DOCS), field)
-    assert kept.columns == [c.split()[0] for c in DOCS.split(", ")] and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    again = [(3, tests[0][1], None, None, ""), (None, mixed, None, None, ""), (None, "12", None, None, "")]
+    kept = language.keep_identified(spark.createDataFrame(tests + again, DOCS), field)
+    assert kept.columns == [c.split()[0] for c in DOCS.split(", ")] and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3]
 
 
 def test_offending_sentences_are_located(spark):
@@ -111,6 +112,13 @@ def test_neighbours_against_all_products(spark):
     assert {r.query_id for r in found} == set(range(0, 600, 20)) and hits >= 0.9 * 300
 
 
+def test_repeated_vectors_hide_no_neighbour(spark):
+    rows = [(1, [1.0, 0.0])] * 30 + [(i, [1.0, 0.0]) for i in range(2, 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 7"), k=5).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(i, i, 1.0) for i in range(1, 6)]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
