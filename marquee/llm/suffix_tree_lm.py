@@ -1,10 +1,11 @@
 """Language-model scores of texts from a probabilistic suffix tree.
 
 The tree predicts a text's next byte from the bytes before it. Contexts of up to
-five bytes that are frequent enough are tested: one stays if its next-byte
+five bytes that were seen MIN_COUNT times are tested: one stays if its next-byte
 distribution diverges from that of the longest retained context inside it. The
 distributions are smoothed towards those of the shorter contexts, and every byte
-is scored in the longest context that the tree holds.
+is scored in the longest context that the tree holds. The tree grows with the
+corpus: its frequent part travels with the job, and the rest is joined by key.
 
 Word counts of the whole training corpus give an add-0.1 unigram score to compare
 with. The words of a text are separated by one space and followed by an end.
@@ -24,8 +25,12 @@ from marquee.llm.words import NOT_SPACE, Words, per_document, split_words
 from marquee.session import table_path
 
 DEPTH = 5
-#: Share of all bytes that a context needs; at most DEPTH / MIN_SHARE contexts are held.
-MIN_SHARE = 1e-6
+#: Times that a context must occur to be tested, in a corpus of any size.
+MIN_COUNT = 20
+#: Share of all bytes from which a context travels with the job instead of being joined.
+COMMON_CONTEXT = 3e-7
+#: Contexts with the same last bytes, so many, are grown in one task; shorter ones on the driver.
+_ENDING = 3
 #: Mean gain per byte, in nats, over the shorter context for a context to stay.
 MIN_DIVERGENCE = 0.005
 _SMOOTHING = 4.0
@@ -73,6 +78,7 @@ class SuffixTree:
 
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
     tables: list[tuple[int, np.ndarray, np.ndarray]] = field(default_factory=list)
+    whole: bool = True  # whether no context was left to the join
 
     def log_chance(self, code: np.ndarray) -> np.ndarray:
         """Natural logarithm of each code's chance, in its longest context."""
@@ -100,11 +106,16 @@ class SuffixTree:
         shorter = self.log_chance(keys)
         share = counts / np.repeat(totals, sizes)
         gain = np.add.reduceat(share * (np.log(share) - shorter), first)
-        keep = (gain >= MIN_DIVERGENCE) | (len(self.levels) == 0)
+        keep = (gain >= MIN_DIVERGENCE) & (totals >= MIN_COUNT) | (len(self.levels) == 0)
         chance = (counts + _SMOOTHING * np.exp(shorter)) / (np.repeat(totals, sizes) + _SMOOTHING)
         rows = np.repeat(keep, sizes)
         self.levels.append((keys[rows], np.log(chance[rows]), held[keep], np.log(_SMOOTHING / (totals[keep] + _SMOOTHING))))
 
+    def add_levels(self, codes: np.ndarray, counts: np.ndarray, last: int) -> None:
+        """Add the levels up to ``last`` that are missing, from codes of at least that length."""
+        for size in range(len(self.levels), last + 1):
+            self.add_level(*_merged([(codes & np.uint64((1 << 8 * (size + 1)) - 1), counts)]))
+
     def index(self, codes: np.ndarray) -> None:
         """Keep the scores of frequent codes in hash tables; each next one takes what collided."""
         values = self.log_chance(codes).astype(np.float32)
@@ -117,9 +128,9 @@ class SuffixTree:
             left = keys[slot] != codes
             codes, values = codes[left], values[left]
 
-    def score(self, code: np.ndarray) -> np.ndarray:
-        """As ``log_chance``, through the hash tables where they have the code."""
-        out, left = np.empty(len(code), np.float32), None
+    def common_scores(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores from the hash tables, and the places of the codes that are not there, which score 0."""
+        out, left = np.zeros(len(code), np.float32), None
         for number, (bits, keys, scores) in enumerate(self.tables):
             part = code if left is None else code[left]
             slot = _slots(part, bits, number)
@@ -130,6 +141,12 @@ class SuffixTree:
                 out[left[hit]] = scores[slot[hit]]
                 left = left[~hit]
         left = np.arange(len(code)) if left is None else left
+        out[left] = 0
+        return out, left
+
+    def score(self, code: np.ndarray) -> np.ndarray:
+        """As ``log_chance``, through the hash tables where they have the code."""
+        out, left = self.common_scores(code)
         rare, at = np.unique(code[left], return_inverse=True)
         out[left] = self.log_chance(rare)[at]
         return out
@@ -158,28 +175,56 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 def grow_tree(counts: DataFrame) -> SuffixTree:
-    """Build the tree from the byte rows of ``corpus_counts``.
+    """Build the part of the tree that travels with the job from the byte rows of ``corpus_counts``.
 
-    Only contexts with MIN_SHARE of all bytes reach the driver, so the tree has a
-    bounded size however large the corpus is.
+    It holds the contexts with COMMON_CONTEXT of all bytes. All contexts inside one
+    of these are as frequent, so its scores are those of the whole tree.
     """
     grams = counts.where("not is_word").select("key", "n")
     total = grams.agg(F.sum("n")).first()[0] or 0
-    tree = SuffixTree()
+    least = min(total, max(MIN_COUNT, COMMON_CONTEXT * total))
+    tree = SuffixTree(whole=least <= MIN_COUNT)
     sizes = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))
     mask = F.expr("shiftleft(1L, 8 * (size + 1)) - 1")
     parts = grams.select("key", "n", sizes.alias("size")).groupBy("size", F.col("key").bitwiseAND(mask).alias("key")).agg(F.sum("n").alias("n"))
     whole = Window.partitionBy("size", F.shiftright("key", 8))
-    rows = parts.withColumn("seen", F.sum("n").over(whole)).where(F.col("seen") >= MIN_SHARE * total).select("size", "key", "n").toArrow()
+    rows = parts.withColumn("seen", F.sum("n").over(whole)).where(F.col("seen") >= least).select("size", "key", "n").toArrow()
     size, key, n = (rows.column(k).to_numpy() for k in range(3))
     for level in range(DEPTH + 1):
         chosen = size == level
         order = np.argsort(key[chosen])
         tree.add_level(key[chosen][order].astype(np.uint64), n[chosen][order])
-    tree.index(key[(size == DEPTH) & (n >= MIN_SHARE * total)].astype(np.uint64))
+    tree.index(key[(size == DEPTH) & (n >= COMMON_CONTEXT * total)].astype(np.uint64))
     return tree
 
 
+def rare_scores(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """(key, score) of the codes in ``asked`` by the whole tree.
+
+    A context depends only on those it ends in, so each task grows the contexts of
+    some endings, on top of the shortest ones, which are few in any corpus.
+    """
+    grams = counts.where("not is_word").select("key", "n")
+    short = grams.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * _ENDING) - 1)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    top = SuffixTree()
+    top.add_levels(short["key"].to_numpy().astype(np.uint64), short["n"].to_numpy(), _ENDING - 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column(0).to_numpy().astype(np.uint64), b.column(1).to_numpy()) for b in batches]
+        if parts:
+            keys, n = map(np.concatenate, zip(*parts))
+            tree = SuffixTree(list(top.levels))
+            tree.add_levels(keys[n > 0], n[n > 0], DEPTH)
+            wanted = keys[n == 0]
+            for low in range(0, len(wanted), 100_000):
+                part = wanted[low : low + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(tree.log_chance(part))], ["key", "score"])
+
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * _ENDING) - 1))
+    rows = grams.union(asked.select("key").distinct().withColumn("n", F.lit(0).cast("long")))
+    return rows.repartition(ending).mapInArrow(run, "key long, score double")
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every text of ``docs`` by what the texts of ``training`` teach.
 
@@ -201,7 +246,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             for words in split_words(batch.column(1), NOT_SPACE):
                 text, begins = symbols(words)
-                score = per_document(tree.score(contexts(text)).astype(float), begins) / np.log(10)
+                codes = contexts(text)
+                scores, unscored = (tree.score(codes), np.zeros(0, int)) if tree.whole else tree.common_scores(codes)
+                score = per_document(scores.astype(float), begins) / np.log(10)
                 known, at = _find(common_keys, hashes := words.hashes())
                 points = np.zeros(len(hashes))
                 points[known] = common_scores[at[known]]
@@ -209,19 +256,26 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 offsets = np.searchsorted(rest, words.first).astype(np.int32)
                 columns = [np.diff(words.first), per_document(known.astype(np.int64), words.first), per_document(points, words.first), score]
                 rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[rest].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[words.rows], *map(pa.array, columns), rare], ["doc_id", "n", "known", "points", "score", "rare"])
+                offsets = np.searchsorted(unscored, begins).astype(np.int32)
+                rare_codes = pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[unscored].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[words.rows], *map(pa.array, columns), rare, rare_codes], ["doc_id", "n", "known", "points", "score", "rare", "rare_codes"])
 
-    schema = "doc_id long, n long, known long, points double, score double, rare array<long>"
+    schema = "doc_id long, n long, known long, points double, score double, rare array<long>, rare_codes array<long>"
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
     scored = stored(scored, "scored-texts")
     # Common words are settled above, so no key of this join is frequent.
     rare = scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key", "left")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + _PRIOR)).alias("rare_points"), F.count("n").alias("rare_known"))
+    scored = scored.drop("rare")
+    if not tree.whole:
+        codes = scored.select("row", F.explode("rare_codes").alias("key"))
+        further = codes.join(rare_scores(counts, codes), "key").groupBy("row").agg((F.sum("score") / float(np.log(10))).alias("rare_score"))
+        scored = scored.join(further, "row", "left").withColumn("score", F.col("score") + F.coalesce("rare_score", F.lit(0.0)))
     end = vocabulary.where(F.col("key") == int(_END_WORD)).first()
     end_count = end.n if end else 0
     size = float(np.log10(tokens + _PRIOR * (distinct + 1)))
     n_tokens = F.col("n") + 1
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(end_count > 0)).alias("n_known"),

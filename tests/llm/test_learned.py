@@ -84,6 +84,29 @@ def test_unigram_scores_are_exact_and_the_tree_is_a_distribution(spark):
         assert tree.score(codes) == pytest.approx(tree.log_chance(codes), abs=1e-4)
 
 
+def test_joined_contexts_score_as_those_that_travel(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [None, "", "zq zq", *(sentence(rng, "yy", 40) for _ in range(60))]
+    docs = spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], DOCS)
+    train = docs.where("doc_id >= 10")
+    scores = []
+    for share in (0, 0.01, 2):
+        monkeypatch.setattr(suffix_tree_lm, "COMMON_CONTEXT", share)
+        scores.append([r.score for r in suffix_tree_lm.score_texts(docs, train).orderBy("doc_id").collect()])
+    assert scores[1] == pytest.approx(scores[0], rel=1e-5) and scores[2] == pytest.approx(scores[0], rel=1e-5)
+
+
+def test_more_text_drops_no_context(spark):
+    docs = spark.createDataFrame([("qjxxx " * 60,), ("qjwww " * 60,)], "text string")
+    code = lambda text: int.from_bytes(text, "big")
+    asked = spark.createDataFrame([(code(b" qjxxx"),)], "key long")
+    scores = []
+    for filler in (100, 10**10):
+        more = spark.createDataFrame([(False, code(b"aaaaaa"), filler)], "is_word boolean, key long, n long")
+        scores.append(suffix_tree_lm.rare_scores(suffix_tree_lm.corpus_counts(docs).union(more), asked).first().score)
+    assert scores == pytest.approx([0, 0], abs=0.1)
+
+
 def test_noise_is_told_from_prose_without_labels(spark):
     rng = random.Random(6)
     noisy = [lambda t: t.replace(" ", "### "), lambda t: t.upper().replace(" ", "!! "), lambda t: " ".join(t.split()[0] for _ in range(60)), lambda t: t.replace(" ", " | ")]
