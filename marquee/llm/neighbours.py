@@ -5,6 +5,10 @@ each unit vector, which then belongs to the signed axis nearest to it. Vectors w
 a large inner product often share an axis. Several rotations give several tables; a
 query also looks at the next nearest axes in each. Everything found is ranked by
 exact inner products.
+
+Candidates are hashed among those of about their length, so that a nearer direction
+means a larger inner product. Lengths that few candidates have are compared in full,
+and so is every query that finds too few neighbours.
 """
 
 from __future__ import annotations
@@ -46,28 +50,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _hashed(vectors: DataFrame, longest: float, level: bool, probes: int, tables: int) -> DataFrame:
-    """(bucket, vec_id, embedding) for each table and axis of each vector.
-
-    Where lengths differ, one more component makes all candidates equally long, so
-    that the nearest direction is the largest inner product.
-    """
+def _hashed(vectors: DataFrame, probes: int, tables: int) -> DataFrame:
+    """(bucket, span, vec_id, embedding) for each table and axis of each (span, vec_id, embedding)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), 2000):
                 part = batch.slice(low, 2000)
-                unit = _matrix(part.column(1))
-                if not level:
-                    norms = np.linalg.norm(unit, axis=1, keepdims=True)
-                    rest = np.sqrt(np.maximum(0, longest**2 - norms**2)) if probes == 1 else np.zeros_like(norms)
-                    unit = np.hstack([unit, rest])
+                matrix = _matrix(part.column(2))
                 for table in range(tables):
-                    axes = nearest_axes(unit, table, probes)
+                    axes = nearest_axes(matrix, table, probes)
                     rows = pa.array(np.repeat(np.arange(len(part)), axes.shape[1]))
-                    yield pa.RecordBatch.from_arrays([pa.array(axes.ravel() + (table << 20), pa.int64()), part.column(0).take(rows), part.column(1).take(rows)], ["bucket", "vec_id", "embedding"])
+                    yield pa.RecordBatch.from_arrays([pa.array(axes.ravel() + (table << 20), pa.int64()), *(c.take(rows) for c in part.columns)], ["bucket", "span", "vec_id", "embedding"])
 
-    return vectors.mapInArrow(run, "bucket long, vec_id long, embedding array<float>")
+    return vectors.select("span", "vec_id", "embedding").mapInArrow(run, "bucket long, span int, vec_id long, embedding array<float>")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -83,7 +79,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     Returns query_id, rank (from 1), vec_id and score, in double precision. Ties go
     to the smaller vec_id; a query is not its own neighbour. Unusable vectors (null,
     zero, not finite) and those of another length than most take no part. Rows that
-    repeat a vec_id count once. Empty tables give an empty result.
+    repeat a vec_id count once. A query gets fewer than ``k`` rows only if there are
+    no more. Empty tables give an empty result.
     """
     schema = "query_id long, vec_id long, score double"
     usable = usable_vectors(vectors)
@@ -93,17 +90,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     usable = usable.where(F.size("embedding") == common.n)
     queries = usable_vectors(queries).where(F.size("embedding") == common.n).dropDuplicates(["vec_id"])
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2))
-    shortest, longest = usable.agg(F.min(norm), F.max(norm)).first()
-    level = longest <= 1.001 * shortest
+    longest = usable.agg(F.max(norm)).first()[0]
 
     # Of many copies of one vector, only those with the smallest ids can be answers.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     candidates = usable.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-    held = stored(_hashed(candidates, longest, level, 1, tables), "neighbour-buckets")
-    blocks = held.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))  # a row for each table and axis
-    placed = held.join(F.broadcast(blocks), "bucket").select("bucket", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), "vec_id", "embedding")
-    asked = _hashed(queries, longest, level, probes, tables).join(F.broadcast(blocks), "bucket")
-    asked = asked.select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vec_id", "embedding")
+    # Lengths of one span differ by a factor of 2 ** 0.25 at most.
+    candidates = candidates.withColumn("span", F.rint(4 * F.log2(norm)).cast("int"))
+    sizes = {r.span: r["count"] for r in candidates.groupBy("span").count().collect()}
+    few = F.col("span").isin([span for span, size in sizes.items() if size <= BLOCK_ROWS])
+    in_full = F.lit(-1).cast("long").alias("bucket")
+    columns = ["span", "vec_id", "embedding"]
+    held = stored(_hashed(candidates.where(~few), 1, tables).union(candidates.where(few).select(in_full, *columns)), "neighbour-buckets")
+    queries = queries.withColumn("span", F.lit(0))
+    asked = _hashed(queries, probes, tables).union(queries.select(in_full, *columns))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
@@ -121,10 +121,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         columns = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    key = ["bucket", "block"]
-    near = placed.groupBy(*key).cogroup(asked.toDF(*asked.columns).groupBy(*key)).applyInArrow(compare, schema).distinct()
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def ranked(held: DataFrame, asked: DataFrame) -> DataFrame:
+        blocks = held.groupBy("bucket", "span").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))  # a row for each table, axis and span
+        placed = held.join(F.broadcast(blocks), ["bucket", "span"]).select("bucket", "span", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"), "vec_id", "embedding")
+        asked = asked.drop("span").join(F.broadcast(blocks), "bucket")
+        asked = asked.select("bucket", "span", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vec_id", "embedding")
+        key = ["bucket", "span", "block"]
+        near = placed.groupBy(*key).cogroup(asked.toDF(*asked.columns).groupBy(*key)).applyInArrow(compare, schema).distinct()
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = ranked(held, asked)
+    if max(sizes.values()) <= BLOCK_ROWS:
+        return found
+    found = stored(found, "neighbours-found")
+    short = queries.join(found.where(F.col("rank") == k), F.col("query_id") == queries.vec_id, "left_anti")
+    if short.isEmpty():
+        return found
+    # One table holds every hashed candidate once.
+    everything = held.where(F.col("bucket") < 1 << 20).select(in_full, F.lit(0).alias("span"), "vec_id", "embedding")
+    complete = ranked(everything, short.select(in_full, *columns))
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(complete)
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

@@ -135,6 +135,20 @@ def test_neighbours_against_all_products(spark):
     assert {r.query_id for r in found} == set(range(0, 600, 20)) and hits >= 0.9 * 300
 
 
+@pytest.mark.parametrize("count, block_rows", [(15, 4096), (15, 4), (400, 4096), (400, 100)])
+def test_few_rows_and_one_long_vector_leave_no_query_short(spark, monkeypatch, count, block_rows):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    vectors = np.random.default_rng(9).normal(size=(count, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[3] *= 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 5 = 0")).collect()
+    assert Counter(r.query_id for r in found) == {i: min(20, count - 1) for i in range(0, count, 5)}
+    products = vectors @ vectors[3]
+    near = {i for i in range(0, count, 5) if products[i] > 4}
+    assert near <= {r.query_id for r in found if r.vec_id == 3}
+
+
 def test_repeated_vectors_hide_no_neighbour(spark):
     rows = [(1, [1.0, 0.0])] * 30 + [(i, [1.0, 0.0]) for i in range(2, 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
