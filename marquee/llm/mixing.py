@@ -9,20 +9,28 @@ block away from its share after every slot.
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from array import array
+from collections.abc import Iterator
+from functools import reduce
+from heapq import heapify, heappop, heappush
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marquee.llm.tables import stored
 from marquee.session import table_path
 
 BLOCK_DOCS = 16
-PERIOD = 1000
+#: Slots that the weights are rounded to: so many that rounding adds up to no block in any corpus.
+PERIOD = 1 << 40
+#: Slots of the schedule that the driver holds at a time.
+_PLAN_ROWS = 1_000_000
 #: Documents that one task numbers, about.
 _GROUP_DOCS = 1000
 
 
-def slot_shares(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
+def slot_shares(weights: dict[str | None, float], period: int = 1000) -> dict[str | None, int]:
     """Whole slots of each source in a period, by largest remainder; every source gets one at least."""
     period = max(period, 10 * len(weights))
     if not weights or min(weights.values()) <= 0:
@@ -37,20 +45,24 @@ def slot_shares(weights: dict[str | None, float], period: int = PERIOD) -> dict[
     return slots
 
 
-def schedule(slots: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, turn, slot) for one period, earliest deadline first; it then repeats."""
-    period = sum(slots.values())
-    released: dict[int, list] = {}
-    for rank, (source, share) in enumerate(slots.items()):
-        for turn in range(share):
-            released.setdefault(turn * period // share, []).append((-(-(turn + 1) * period // share), rank, turn, source))
-    ready, plan = [], []
-    for slot in range(period):
-        for block in released.get(slot, []):
-            heappush(ready, block)
-        _, _, turn, source = heappop(ready)
-        plan.append((source, turn, slot))
-    return plan
+def schedule(slots: dict[str | None, int], blocks: dict[str | None, int] | None = None) -> Iterator[tuple[str | None, int, int]]:
+    """(source, turn, slot) of each source's ``blocks``, earliest deadline first; of one period if not given."""
+    period, blocks = sum(slots.values()), blocks or slots
+    sources = list(slots)
+    waiting = [(0, rank, 0) for rank, source in enumerate(sources) if blocks[source]]
+    heapify(waiting)
+    ready, slot = [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, rank, turn = heappop(waiting)
+            heappush(ready, (-(-(turn + 1) * period // slots[sources[rank]]), rank, turn))
+        _, rank, turn = heappop(ready)
+        yield sources[rank], turn, slot
+        if turn + 1 < blocks[sources[rank]]:
+            heappush(waiting, ((turn + 1) * period // slots[sources[rank]], rank, turn + 1))
+        slot += 1
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block_docs: int = BLOCK_DOCS, period: int = PERIOD) -> DataFrame:
@@ -62,9 +74,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     no document is left out or repeated.
 
     Without ``weights`` a source weighs the square root of its number of documents,
-    which keeps a dominant source from drowning the rest. Weights are rounded to
-    slots of a period; sources that ``weights`` leaves out fail the call. A null
-    source is a source of its own. An empty table stays empty.
+    which keeps a dominant source from drowning the rest. Sources that ``weights``
+    leaves out fail the call. A null source is a source of its own. An empty table
+    stays empty.
     """
     counts = {r.source: r["count"] for r in docs.groupBy("source").count().collect()}
     weights = {s: counts[s] ** 0.5 for s in sorted(counts, key=str)} if weights is None else {s: w for s, w in weights.items() if s in counts}
@@ -72,10 +84,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         raise ValueError(f"no weight for the sources {sorted(map(str, missing))}")
     spark = docs.sparkSession
     slots = slot_shares(weights, period) if counts else {}
-    plan = schedule(slots)
-    period = max(1, len(plan))
-    at = {(source, turn): slot for source, turn, slot in plan}
-    ends = [counts[s] // block_docs // slots[s] * period + at[s, counts[s] // block_docs % slots[s]] for s in slots]
+    ends: dict[str | None, int] = {}  # slot of each source's first block that is not full
+    plans = [spark.createDataFrame([], "_source string, _turn long, _slot long")]
+    for part in batched(schedule(slots, {s: counts[s] // block_docs + 1 for s in slots}), _PLAN_ROWS):
+        ends.update((source, slot) for source, _, slot in part)
+        columns = [pa.array([source for source, _, _ in part], pa.string()), *(pa.array(array("q", [row[k] for row in part])) for k in (1, 2))]
+        plans.append(stored(spark.createDataFrame(pa.table(columns, ["_source", "_turn", "_slot"])), "mix-plan"))
+    turns = reduce(DataFrame.union, plans[1:] or plans)
 
     # Numbers within a source come from many small groups and their offsets, so
     # no task sees a whole source.
@@ -86,17 +101,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     before = Window.partitionBy("source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col("source").alias("_s"), F.col("_group").alias("_g"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     offsets = stored(offsets, "mix-offsets")
-    turns = spark.createDataFrame([(s, slots[s], turn, slot) for s, turn, slot in plan], "_source string, _turns int, _turn int, _slot long")
-    shares = turns.select(F.col("_source").alias("_of"), "_turns").distinct()
 
     inner = F.row_number().over(Window.partitionBy("source", "_group").orderBy("_draw", "doc_id")) - 1
     numbered = keyed.withColumn("_inner", inner).join(offsets, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_group") == F.col("_g")))
     number = F.col("_before") + F.col("_inner")
     placed = numbered.withColumns({"mix_block": F.floor(number / block_docs), "mix_place": (number % block_docs).cast("int")})
-    placed = placed.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("_of")))
-    placed = placed.join(F.broadcast(turns.drop("_turns")), F.col("source").eqNullSafe(F.col("_source")) & (F.col("mix_block") % F.col("_turns") == F.col("_turn")))
-    slot = F.floor(F.col("mix_block") / F.col("_turns")) * period + F.col("_slot")
-    return placed.withColumn("mix_slot", slot).select(*(F.col("_row")[c].alias(c) for c in docs.columns if not c.startswith("mix_")), "mix_block", "mix_slot", "mix_place", (slot < min(ends, default=0)).alias("mix_on_target"))
+    placed = placed.join(turns, F.col("source").eqNullSafe(F.col("_source")) & (F.col("mix_block") == F.col("_turn")))
+    return placed.withColumn("mix_slot", F.col("_slot")).select(*(F.col("_row")[c].alias(c) for c in docs.columns if not c.startswith("mix_")), "mix_block", "mix_slot", "mix_place", (F.col("_slot") < min(ends.values(), default=0)).alias("mix_on_target"))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:

@@ -54,6 +54,18 @@ def test_every_source_stays_within_one_block_of_its_share(weights):
     assert had == slots
 
 
+def test_the_mix_never_drifts_from_the_given_weights(spark):
+    weights = {"a": 2**0.5, "b": 1, "c": 1e-4}
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "CASE WHEN id < 35000 THEN 'a' WHEN id < 59900 THEN 'b' ELSE 'c' END AS source")
+    mixed = mix_sources(docs, weights, block_docs=1).where("mix_on_target").orderBy("mix_slot").collect()
+    had, total = Counter(), sum(weights.values())
+    assert len(mixed) > 50_000
+    for slot, row in enumerate(mixed):
+        assert row.mix_slot == slot
+        had[row.source] += 1
+        assert all(abs(had[s] - w / total * (slot + 1)) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_mix_keeps_all_rows_and_follows_the_weights(spark):
     rows = [(i, "big" if i % 4 else ("small" if i % 8 else None), "x") for i in range(4000)] + [(1, "big", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, _group string")
