@@ -39,8 +39,12 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Tokenize the documents and pack them into rows of one length."""
-    return pack_tokens(docs, read_ranks())
+    """Tokenize the documents and pack stretches of the mixed order into rows of one length.
+
+    Stored files are not read in their order, so the mix is made again here. Sorting
+    the packed rows by mix_position gives the mixed order.
+    """
+    return pack_tokens(in_mixed_order(docs, place="mix_position"), read_ranks(), place="mix_position")
 
 
 STAGES = [

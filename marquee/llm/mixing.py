@@ -110,10 +110,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     return placed.withColumn("mix_slot", F.col("_slot")).select(*(F.col("_row")[c].alias(c) for c in docs.columns if not c.startswith("mix_")), "mix_block", "mix_slot", "mix_place", (F.col("_slot") < min(ends.values(), default=0)).alias("mix_on_target"))
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The rows of ``docs``, all of them, sorted into the mixed order."""
+def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, place: str | None = None) -> DataFrame:
+    """The rows of ``docs``, all of them, sorted into the mixed order; ``place`` names a column for it."""
     rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
-    return mix_sources(rows, weights).orderBy("mix_slot", "mix_place").select("row.*")
+    places = [(F.col("mix_slot") * BLOCK_DOCS + F.col("mix_place")).alias(place)] if place else []
+    return mix_sources(rows, weights).orderBy("mix_slot", "mix_place").select("row.*", *places)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -70,7 +70,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return rows
 
 
-def pack_tokens(docs: DataFrame, ranks_file: bytes, row_tokens: int = ROW_TOKENS) -> DataFrame:
+def pack_tokens(docs: DataFrame, ranks_file: bytes, row_tokens: int = ROW_TOKENS, place: str | None = None) -> DataFrame:
     """Tokenize and pack every text into rows of ``row_tokens`` ids.
 
     ids holds the tokens of several pieces and is filled up with the end token;
@@ -79,11 +79,17 @@ def pack_tokens(docs: DataFrame, ranks_file: bytes, row_tokens: int = ROW_TOKENS
     comes from and at which of its tokens it starts, so all texts can be put
     together again. Every document ends with the end token, the first id that the
     tokenizer leaves free; null and empty texts are that token alone.
+
+    ``place`` names a column by which ``docs`` is sorted. Each packed row then has
+    that of its longest piece, and sorting by it restores the order, but for the
+    shorter pieces that fill the rows up, which come from the same stretch.
     """
     size = ranks_file.count(b"\n") + (not ranks_file.endswith(b"\n"))
 
-    def packed(pieces: list[tuple[int | None, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def packed(pieces: list[tuple[int | None, int, np.ndarray, int]]) -> Iterator[pa.RecordBatch]:
         rows = best_fit_decreasing(np.array([len(p[2]) for p in pieces]), row_tokens)
+        if place:
+            rows.sort(key=lambda row: (pieces[row[0]][3], pieces[row[0]][1]))
         for low in range(0, len(rows), 512):
             part = rows[low : low + 512]
             ids = np.full((len(part), row_tokens), size, np.int32)
@@ -106,15 +112,16 @@ def pack_tokens(docs: DataFrame, ranks_file: bytes, row_tokens: int = ROW_TOKENS
                     pa.ListArray.from_arrays(offsets, pa.array(positions.ravel())),
                     pa.array([[pieces[p][0] for p in row] for row in part], pa.list_(pa.int64())),
                     pa.array([[pieces[p][1] for p in row] for row in part], pa.list_(pa.int64())),
+                    *([pa.array([pieces[row[0]][3] for row in part], pa.int64())] if place else []),
                 ],
-                ["ids", "lengths", "positions", "doc_ids", "doc_starts"],
+                ["ids", "lengths", "positions", "doc_ids", "doc_starts", *([place] if place else [])],
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(ranks_file).encode_ordinary
         pieces, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, at_place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 text, start = text.as_py() or "", 0
                 for low in range(0, len(text) + 1, _TEXT_PART):
                     tokens = encode(text[low : low + _TEXT_PART])
@@ -122,7 +129,7 @@ def pack_tokens(docs: DataFrame, ranks_file: bytes, row_tokens: int = ROW_TOKENS
                         tokens.append(size)
                     tokens = np.array(tokens, np.int32)
                     for at in range(0, len(tokens), row_tokens):
-                        pieces.append((doc_id, start + at, tokens[at : at + row_tokens]))
+                        pieces.append((doc_id, start + at, tokens[at : at + row_tokens], at_place))
                     start += len(tokens)
                     held += len(tokens)
                     if held >= WINDOW_TOKENS:
@@ -131,8 +138,8 @@ def pack_tokens(docs: DataFrame, ranks_file: bytes, row_tokens: int = ROW_TOKENS
         if pieces:
             yield from packed(pieces)
 
-    schema = "ids array<int>, lengths array<int>, positions array<int>, doc_ids array<long>, doc_starts array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    schema = "ids array<int>, lengths array<int>, positions array<int>, doc_ids array<long>, doc_starts array<long>" + (f", `{place}` long" if place else "")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.col(place) if place else F.lit(0)).mapInArrow(run, schema)
 
 
 def read_ranks(folder: str | None = None, name: str = TOKENIZER_FILE) -> bytes:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marquee.llm.mixing import in_mixed_order, mix_sources, schedule, slot_shares
 from marquee.llm.packing import best_fit_decreasing, pack_tokens, read_ranks, tokenizer
 
@@ -43,6 +44,15 @@ def test_packed_rows_give_every_text_back(spark):
         assert ids[-1] == encoding.n_vocab and encoding.decode(ids[:-1]) == (text or "")
 
 
+def test_packed_rows_keep_the_mixed_order(spark):
+    rows = [(i, "word " * (1500 if i % 2 else 1100), "long" if i % 2 else "short") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    packed = corpus_pipeline.pack_token_ids(spark, docs, "").orderBy("mix_position").collect()
+    sources = [r.doc_ids[0] % 2 for r in packed]
+    assert sorted(d for r in packed for d in r.doc_ids) == list(range(400))
+    assert all(abs(sum(sources[:end]) - end / 2) <= 16 for end in range(len(sources)))
+
+
 @pytest.mark.parametrize("weights", [{"a": 1, "b": 1}, {"a": 7, "b": 2, "c": 1}, {c: i + 0.5 for i, c in enumerate("abcdefghijk")}])
 def test_every_source_stays_within_one_block_of_its_share(weights):
     slots = slot_shares(weights)
