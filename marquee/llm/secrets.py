@@ -15,9 +15,11 @@ from collections import Counter
 from collections.abc import Iterator
 from math import log, sqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from marquee.llm.words import text_buffers
 from marquee.session import table_path
 
 KINDS = ("assign", "access", "hex")
@@ -25,6 +27,8 @@ KINDS = ("assign", "access", "hex")
 SAMPLE_PER_KIND = 500
 #: Mean log-likelihood gain over ordinary text, per character, of a further credential.
 MIN_GAIN = 0.7
+#: Characters that are counted in ordinary text: all visible ASCII ones.
+_VISIBLE = range(33, 127)
 _ALPHA = 0.01
 _UNSEEN = 1e-3
 _PATTERNS = (
@@ -111,13 +115,13 @@ class Automaton:
 
 
 class CredentialModel:
-    """Automata of the known kinds and the character frequencies of ordinary words."""
+    """Automata of the known kinds and the character frequencies of ordinary text."""
 
-    def __init__(self, credentials: dict[int, list[str]], ordinary: list[str]) -> None:
+    def __init__(self, credentials: dict[int, list[str]], ordinary: dict[str, int]) -> None:
         self.automata = [Automaton(strings) for _, strings in sorted(credentials.items()) if len(strings) >= 10]
-        letters = Counter("".join(ordinary))
+        letters = Counter(ordinary)
         total = letters.total() + 64
-        self.usual = {c: log((letters[c] + 1) / total) for c in map(chr, range(33, 127))}
+        self.usual = {c: log((letters[c] + 1) / total) for c in map(chr, _VISIBLE)}
 
     def looks_secret(self, string: str) -> bool:
         # Ordinary text is made of words, but also of plain numbers.
@@ -130,26 +134,35 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def learn_credentials(docs: DataFrame, per_kind: int = SAMPLE_PER_KIND) -> CredentialModel:
-    """Learn the automata from a bounded sample of distinct known credentials of each kind."""
+    """Learn the automata from a bounded sample of distinct known credentials of each kind.
+
+    The characters of ordinary text are counted in all texts, outside their known credentials.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[tuple[int, str], None] = {}
+            rows: dict[tuple[int, str], int] = {}
+            data, offsets = text_buffers(batch.column(1))
+            seen = np.bincount(data[offsets[0] : offsets[-1]], minlength=256)
             for text in batch.column(1):
-                text = text.as_py() or ""
-                rows.update(dict.fromkeys((kind, value) for _, kind, _, value in known_credentials(text) if len(value) <= 200))
-                if word := next(re.finditer(r"[A-Za-z]{4,60}", text), None):
-                    rows[-1, word[0]] = None
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array([v for _, v in rows], pa.string())], ["kind", "value"])
-
-    found = _texts(docs).mapInArrow(run, "kind int, value string").distinct()
+                text, passed = text.as_py() or "", 0
+                for start, kind, end, value in known_credentials(text):
+                    if len(value) <= 200:
+                        rows[kind, value] = 1
+                    if end > passed:  # they may overlap
+                        seen -= np.bincount(np.frombuffer(text[max(start, passed) : end].encode(), np.uint8), minlength=256)
+                        passed = end
+            rows.update({(-1, chr(c)): int(seen[c]) for c in _VISIBLE if seen[c]})
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array([v for _, v in rows], pa.string()), pa.array(list(rows.values()), pa.int64())], ["kind", "value", "n"])
+
+    found = _texts(docs).mapInArrow(run, "kind int, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
     # The smallest hashes are an even draw, of which each task passes on its own smallest only.
     first = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample: dict[int, list[str]] = {}
-    for row in found.withColumn("place", first).where(F.col("place") <= per_kind).orderBy("kind", "place").collect():
-        sample.setdefault(row.kind, []).append(row.value)
-    ordinary = sample.pop(-1, [])
-    return CredentialModel(sample, ordinary)
+    sample: dict[int, dict[str, int]] = {}
+    for row in found.withColumn("place", first).where(F.col("place") <= max(per_kind, len(_VISIBLE))).orderBy("kind", "place").collect():
+        sample.setdefault(row.kind, {})[row.value] = row.n
+    ordinary = sample.pop(-1, {})
+    return CredentialModel({kind: list(values)[:per_kind] for kind, values in sample.items()}, ordinary)
 
 
 def find_credentials(docs: DataFrame, model: CredentialModel) -> DataFrame:

@@ -63,6 +63,16 @@ def test_secrets_of_known_and_similar_form(spark):
     assert [(s.kind, s.start, s.end) for s in found[102]] == [("format", 4, 24)]
 
 
+def test_common_paths_are_no_credentials(spark):
+    rng = random.Random(10)
+    code = lambda: "".join(rng.choices("0123456789abcdef", k=40))  # credentials made up for this test
+    path = lambda i: f"20{10 + i % 15}/{1 + i % 12}/{10 + i % 18}/article"
+    rows = [(i, f"some plain words of {path(i)} and {path(i + 7)} then token = {code()}", "", "", "") for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = secrets.find_credentials(docs, secrets.learn_credentials(docs)).collect()
+    assert all([s.kind for s in r.spans] == ["assign", "hex"] for r in found)
+
+
 def test_unigram_scores_are_exact_and_the_tree_is_a_distribution(spark):
     rng = random.Random(5)
     texts = [None, "", "A a b \x0b a", *(sentence(rng, "yy", 40) for _ in range(60))]
