@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,10 @@ ROW_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Tokens that one packing looks at together; a task holds no more in memory.
 WINDOW_TOKENS = 4_000_000
-#: Characters tokenized at a time.
+#: Characters tokenized at a time, or more up to the next place where PATTERN always splits.
 _TEXT_PART = 200_000
+#: No match of PATTERN goes on from a letter or digit to one of these signs.
+_SPLIT = re.compile(r"[^\W_](?=[ \n!-/:-@、。，])")
 #: How byte-level BPE splits a text before merging: contractions, letters, digits, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -122,10 +125,13 @@ def pack_tokens(docs: DataFrame, ranks_file: bytes, row_tokens: int = ROW_TOKENS
         pieces, held = [], 0
         for batch in batches:
             for doc_id, text, at_place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                text, start = text.as_py() or "", 0
-                for low in range(0, len(text) + 1, _TEXT_PART):
-                    tokens = encode(text[low : low + _TEXT_PART])
-                    if low + _TEXT_PART > len(text):
+                text, start, high = text.as_py() or "", 0, -1
+                while high < len(text):
+                    low = max(high, 0)
+                    split = _SPLIT.search(text, low + _TEXT_PART)
+                    high = split.end() if split else len(text)
+                    tokens = encode(text[low:high])
+                    if high == len(text):
                         tokens.append(size)
                     tokens = np.array(tokens, np.int32)
                     for at in range(0, len(tokens), row_tokens):

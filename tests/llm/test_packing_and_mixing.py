@@ -44,6 +44,13 @@ def test_packed_rows_give_every_text_back(spark):
         assert ids[-1] == encoding.n_vocab and encoding.decode(ids[:-1]) == (text or "")
 
 
+def test_long_texts_get_the_ids_of_the_whole_text(spark):
+    text, ranks = "information, international don't  stop " * 12_000, read_ranks()
+    rows = pack_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), ranks).collect()
+    parts = {start: r.ids[low:high] for r in rows for start, low, high in zip(r.doc_starts, r.lengths, r.lengths[1:])}
+    assert [i for _, part in sorted(parts.items()) for i in part][:-1] == tokenizer(ranks).encode_ordinary(text)
+
+
 def test_packed_rows_keep_the_mixed_order(spark):
     rows = [(i, "word " * (1500 if i % 2 else 1100), "long" if i % 2 else "short") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
