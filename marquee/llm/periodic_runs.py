@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 LEAST_PERIODS = 4
 LEAST_WORDS = 6
 #: Words of several texts that are searched together, about.
-_BLOCK_WORDS = 300_000
+_BLOCK_WORDS = 100_000
 #: Pairs of places that are compared at once, about.
 _PLACES = 1_000_000
 
@@ -174,8 +174,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     run_type = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
     def output(ids: list, words: list[list[bytes]]) -> pa.RecordBatch:
-        numbers: dict[bytes, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
         runs = find_runs([np.fromiter(map(numbers.__getitem__, text), np.int64, len(text)) for text in words])
         flat = pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(runs).T], fields=list(run_type))
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, runs)]), pa.int32()), flat)
