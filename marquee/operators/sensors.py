@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import floor_div
@@ -39,13 +39,19 @@ def _is_temperature(reading: Column) -> Column:
     return F.coalesce(reading.rlike(DECIMAL_PATTERN) & finite, F.lit(False))
 
 
-def _valid_fields(messages: DataFrame) -> DataFrame:
-    """(seq, _sensor, _reading) of the messages whose two fields are valid."""
+def _valid_fields(messages: DataFrame, *columns: str) -> DataFrame:
+    """(seq, further ``columns``, _sensor, _reading) of the messages whose two fields are valid."""
     sensor, reading = _fields(F.col("value"))
-    parsed = messages.select("seq", sensor.alias("_sensor"), reading.alias("_reading"))
+    parsed = messages.select("seq", *columns, sensor.alias("_sensor"), reading.alias("_reading"))
     return parsed.where(is_uuid(F.col("_sensor")) & _is_temperature(F.col("_reading")))
 
 
+def valid_sensor() -> Column:
+    """The sensor id of a valid message, NULL for others."""
+    sensor, reading = _fields(F.col("value"))
+    return F.when(is_uuid(sensor) & _is_temperature(reading), F.lower(sensor))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Valid payloads as (seq, sensorid, temperature); duplicates stay separate rows."""
     return _valid_fields(messages).select(
@@ -67,10 +73,11 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull())
 
 
-def parse_with_decimal(messages: DataFrame) -> DataFrame:
-    """Valid payloads with the temperature also as its text, for exact averaging."""
-    return _valid_fields(messages).select(
+def parse_with_decimal(messages: DataFrame, *columns: str) -> DataFrame:
+    """Valid payloads with the temperature also as its text, for exact averaging, and further ``columns``."""
+    return _valid_fields(messages, *columns).select(
         "seq",
+        *columns,
         F.lower("_sensor").alias("sensorid"),
         F.col("_reading").cast("double").alias("temperature"),
         F.col("_reading").alias("temperature_text"),
@@ -171,23 +178,3 @@ def daily_averages(readings: DataFrame) -> DataFrame:
     millis_per_day = F.lit(86_400_000)
     utc_day = F.date_from_unix_date(floor_div(F.unix_millis("time"), millis_per_day).cast("int"))
     return _stored_means(reading_times(readings).withColumn("day", utc_day), ["sensorid", "day"])
-
-
-def with_previous(readings: DataFrame, block: int = 1_000_000) -> DataFrame:
-    """Readings with ``previous``, the temperature of the sensor's reading with the next lower seq.
-
-    Each sensor's readings are compared within blocks of seq, and the last one of a
-    block is handed to the first one of the next, so no task sorts a whole busy sensor.
-    """
-    blocks = readings.withColumn("_block", floor_div(F.col("seq"), F.lit(block)))
-    within = Window.partitionBy("sensorid", "_block").orderBy("seq")
-    ends = blocks.groupBy("sensorid", "_block").agg(F.max_by("temperature", "seq").alias("_end"))
-    ends = ends.withColumn("_before", F.lag("_end").over(Window.partitionBy("sensorid").orderBy("_block"))).drop("_end")
-    lagged = blocks.withColumn("_within", F.lag("temperature").over(within)).join(ends, ["sensorid", "_block"])
-    return lagged.select(*readings.columns, F.coalesce("_within", "_before").alias("previous"))
-
-
-def jumps(readings: DataFrame, max_jump: float = 4.0) -> DataFrame:
-    """Readings more than ``max_jump`` degrees away from the same sensor's previous one."""
-    jump = F.col("temperature") - F.col("previous")
-    return with_previous(readings).withColumn("jump", jump).where(F.abs("jump") > F.lit(max_jump))

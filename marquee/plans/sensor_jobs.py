@@ -107,10 +107,10 @@ parts AS (SELECT sensorid, day, n, CAST(200 * total + n AS DECIMAL(38,2)) AS x,
 SELECT sensorid, day, n, CASE WHEN n > 0 THEN """ + _HALF_UP + """ END AS avg_temperature FROM parts"""
 
 
-def _message_stream(spark: SparkSession, root: str) -> DataFrame:
+def _message_stream(spark: SparkSession, root: str, **options) -> DataFrame:
     from marquee.streaming.sensor_stream import read_message_table
 
-    return read_message_table(spark, table_path(root, "sensor_messages"))
+    return read_message_table(spark, table_path(root, "sensor_messages"), **options)
 
 
 def ingest_sensor_stream(
@@ -151,12 +151,12 @@ def sensor_message_averages(spark: SparkSession, root: str, out: str | None = No
 
 def sensor_jumps(spark: SparkSession, root: str, max_jump: float = 4.0, out: str | None = None) -> DataFrame:
     """Stream the messages and list readings that jump away from their sensor's previous one."""
-    from marquee.streaming import sensor_stream as ss
+    from marquee.streaming import sensor_state as state
 
     base = out or work_dir(spark, "sensor-jumps")
-    query = ss.start_jump_watch(_message_stream(spark, root), f"{base}/jumps", f"{base}/_checkpoint", max_jump, available_now=True)
+    query = state.start_jump_watch(_message_stream(spark, root, max_batch_bytes=state.MAX_BATCH_BYTES), f"{base}/jumps", f"{base}/_checkpoint", max_jump, available_now=True)
     query.awaitTermination()
-    return ss.stored_jumps(spark, f"{base}/jumps")
+    return state.stored_jumps(spark, f"{base}/jumps")
 
 
 SENSOR_JUMPS_SQL = "WITH " + _FIELDS + """, readings AS (
@@ -164,3 +164,47 @@ SENSOR_JUMPS_SQL = "WITH " + _FIELDS + """, readings AS (
 ), paired AS (SELECT *, lag(temperature) OVER (PARTITION BY sensorid ORDER BY seq) AS previous FROM readings)
 SELECT seq, sensorid, temperature, previous, temperature - previous AS jump FROM paired
 WHERE abs(temperature - previous) > 4"""
+
+
+def silent_sensors(spark: SparkSession, root: str, max_silence: str = "10 minutes", out: str | None = None) -> DataFrame:
+    """Stream the messages and list when sensors stopped sending for too long, and when they resumed."""
+    from marquee.streaming import sensor_state as state
+
+    base = out or work_dir(spark, "silent-sensors")
+    query = state.start_silence_watch(_message_stream(spark, root, max_batch_bytes=state.MAX_BATCH_BYTES), f"{base}/silences", f"{base}/_checkpoint", max_silence, available_now=True)
+    query.awaitTermination()
+    return state.stored_silences(spark, f"{base}/silences", max_silence)
+
+
+# Each valid message with the latest time among the same sensor's earlier ones.
+_CLOCKS = _FIELDS + """, timed AS (
+  SELECT seq, lower(s) AS sensorid, received, t FROM checked JOIN sensor_messages USING (seq) WHERE good_sensor AND good_temperature
+), clocks AS (
+  SELECT *, max(received) OVER (PARTITION BY sensorid ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock FROM timed
+)"""
+
+SILENT_SENSORS_SQL = "WITH " + _CLOCKS + """
+SELECT sensorid, clock AS last_received, received AS resumed FROM clocks WHERE received > clock + INTERVAL 10 MINUTE
+UNION ALL
+SELECT sensorid, max(received), NULL FROM timed GROUP BY sensorid
+HAVING max(received) + INTERVAL 10 MINUTE < (SELECT max(received) FROM sensor_messages)"""
+
+
+def sensor_windows(spark: SparkSession, root: str, max_delay: str = "1 minute", out: str | None = None) -> DataFrame:
+    """Stream the messages and average each sensor's temperature over ten-minute windows, late messages set aside."""
+    from marquee.streaming import sensor_state as state
+
+    base = out or work_dir(spark, "sensor-windows")
+    state.start_window_averages(_message_stream(spark, root, max_batch_bytes=state.MAX_BATCH_BYTES), base, max_delay, available_now=True).awaitTermination()
+    return state.stored_windows(spark, base)
+
+
+SENSOR_WINDOWS_SQL = "WITH " + _CLOCKS + """, placed AS (
+  SELECT *, time_bucket(INTERVAL 10 MINUTE, received, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start FROM clocks
+), totals AS (
+  SELECT sensorid, window_start, count(*) AS n,
+         CAST(replace(CAST(sum(CAST(t AS DECIMAL(38,4))) AS VARCHAR), '.', '') AS HUGEINT) AS t4
+  FROM placed WHERE clock IS NULL OR window_start + INTERVAL 11 MINUTE > clock GROUP BY sensorid, window_start
+), parts AS (SELECT sensorid, window_start, n, 2 * t4 + 100 * n AS x, 200 * n AS d FROM totals)
+SELECT sensorid, window_start, n, CAST(CAST((x - ((x % d) + d) % d) // d AS VARCHAR) || 'e-2' AS DOUBLE) AS avg_temperature
+FROM parts"""

@@ -20,3 +20,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none if it does not exist."""
+    p, fs = hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []

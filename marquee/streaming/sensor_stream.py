@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from marquee.operators import sensors as sn
 from marquee.schemas import READINGS, SENSOR_MESSAGES
 from marquee.sources.paths import is_directory
-from marquee.streaming.sink import batch_rows, commits, committed_rows, publish_batch, rows_after
+from marquee.streaming.sink import batch_rows, commits, committed_rows, merge_batches, publish_batch, rows_after
 
 DEFAULT_TRIGGER = "500 milliseconds"
 # A backlog is taken in micro-batches of about this size; no file is left out.
@@ -49,7 +49,7 @@ def read_messages(
     elif not {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in options or {}}:
         reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     for key, value in (options or {}).items():
-        reader = reader.option(key, value)
+        reader = reader.option(key, str(value))
     return reader.load(path)
 
 
@@ -66,12 +66,13 @@ def messages_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_message_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_message_table(spark: SparkSession, path: str, fmt: str = "parquet", max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A stream over one delivered table, given either as a folder of files or as a single file."""
+    options = {"maxBytesPerTrigger": max_batch_bytes}
     if is_directory(spark, path):
-        return read_messages(spark, path, fmt)
+        return read_messages(spark, path, fmt, options=options)
     parent, name = path.rstrip("/").rsplit("/", 1)
-    return read_messages(spark, parent, fmt, file_name=name)
+    return read_messages(spark, parent, fmt, file_name=name, options=options)
 
 
 @dataclass(frozen=True)
@@ -119,6 +120,11 @@ def stored_readings(spark: SparkSession, tables: SensorTables) -> DataFrame:
     return committed_rows(spark, tables.readings, READINGS)
 
 
+def merge_readings(spark: SparkSession, tables: SensorTables) -> bool:
+    """Merge the small files of finished micro-batches, also while the stream runs; see ``merge_batches``."""
+    return merge_batches(spark, tables.readings, READINGS)
+
+
 def recorded_batch_counts(spark: SparkSession, tables: SensorTables) -> DataFrame:
     """The row counts the ingest job recorded, one row per committed micro-batch."""
     return commits(spark, tables.readings).select("batch_id", "n")
@@ -185,47 +191,3 @@ def start_running_averages(
 def running_averages(spark: SparkSession, table: str) -> DataFrame:
     """The latest state of each sensor: count and mean rounded half up to 0.01."""
     return sn.averages_from_totals(_latest_totals(spark, table))
-
-
-_LAST = StructType(READINGS.fields[:3])  # seq, sensorid, temperature
-_JUMPS = StructType([*_LAST, StructField("previous", DoubleType()), StructField("jump", DoubleType())])
-
-
-class _JumpsBatch:
-    """foreachBatch body: store the jumps, then each sensor's last reading for the next micro-batch."""
-
-    def __init__(self, table: str, max_jump: float):
-        self.table, self.max_jump = table, max_jump
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, last = batch.sparkSession, f"{self.table}_last"
-        before = batch_rows(spark, last, _LAST, batch_id - 1)
-        readings = sn.parse_messages(batch).withColumn("_new", F.lit(True))
-        readings = readings.unionByName(before.withColumn("_new", F.lit(False)))
-        found = sn.jumps(readings, self.max_jump).where("_new").drop("_new")
-        publish_batch(spark, found, self.table, batch_id)
-        newest = readings.groupBy("sensorid").agg(F.max_by(F.struct("seq", "temperature"), "seq").alias("r"))
-        publish_batch(spark, newest.select("r.seq", "sensorid", "r.temperature"), last, batch_id)
-
-
-def start_jump_watch(
-    messages: DataFrame,
-    table: str,
-    checkpoint: str,
-    max_jump: float = 4.0,
-    trigger: str | None = DEFAULT_TRIGGER,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Store readings more than ``max_jump`` degrees away from the same sensor's previous one.
-
-    Messages are expected in seq order from one micro-batch to the next; within a
-    micro-batch their order does not matter.
-    """
-    writer = messages.writeStream.foreachBatch(_JumpsBatch(table, max_jump)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def stored_jumps(spark: SparkSession, table: str) -> DataFrame:
-    """All jumps found so far."""
-    return committed_rows(spark, table, StructType([*_JUMPS, StructField("batch_id", LongType())])).drop("batch_id")

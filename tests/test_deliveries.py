@@ -6,13 +6,12 @@ import pytest
 
 from marquee.apps import load_csv, run
 from marquee.operators import recommend as rc
-from marquee.operators import sensors as sn
 from marquee.operators.ratings import current_ratings, kept_ratings, rating_history
 from marquee.operators.tags import unify_spellings
 from marquee.plans import analytics, rating_jobs
 from marquee.plans.warehouse import build_warehouse
 from marquee.schemas import RATING_LOG, RATINGS, SENSOR_MESSAGES, TAG_LOG
-from marquee.streaming import sensor_stream as ss
+from marquee.streaming import sensor_state, sensor_stream as ss
 from tests.conftest import data_dir, ts
 
 SENSORS = [f"00000000-0000-0000-0000-00000000000{i}" for i in range(3)]
@@ -99,20 +98,14 @@ def test_jumps_and_averages_do_not_depend_on_the_batches(spark, tmp_path, monkey
     values = [(0, 20), (1, 5), (0, 25), (0, "bad"), (1, 6), (2, 1), (0, 20.5), (1, 6), (0, 20), (2, 9), (1, 0), (0, 20)]
     folder, base = str(tmp_path / "in"), str(tmp_path)
     for _ in message_files(spark, folder, values, size):  # the streams restart after every file
-        for start, name in ((ss.start_jump_watch, "jumps"), (ss.start_running_averages, "averages")):
+        for start, name in ((sensor_state.start_jump_watch, "jumps"), (ss.start_running_averages, "averages")):
             start(ss.read_messages(spark, folder), f"{base}/{name}", f"{base}/{name}-state", available_now=True).awaitTermination()
-    found = sorted((r.seq, r.previous, r.jump) for r in ss.stored_jumps(spark, f"{base}/jumps").collect())
+    found = sorted((r.seq, r.previous, r.jump) for r in sensor_state.stored_jumps(spark, f"{base}/jumps").collect())
     assert found == [(2, 20.0, 5.0), (6, 25.0, -4.5), (9, 1.0, 8.0), (10, 6.0, -6.0)]
     means = {r.sensorid: (r.n, r.avg_temperature) for r in ss.running_averages(spark, f"{base}/averages").collect()}
     assert means == {SENSORS[0]: (5, 21.1), SENSORS[1]: (4, 4.25), SENSORS[2]: (2, 5.0)}
 
 
-def test_previous_readings_cross_block_borders(spark):
-    readings = spark.range(20).selectExpr("id * 3 as seq", "'s' as sensorid", "cast(id as double) as temperature")
-    found = sn.with_previous(readings, block=7).orderBy("seq").collect()
-    assert [r.previous for r in found] == [None, *map(float, range(19))]
-
-
 def test_settings_are_compared_on_unseen_pairs_only(spark):
     pairs = [(u, m, float(1 + (u * m) % 5)) for u in range(12) for m in range(8)]
     schema = "userid int, movieid int, rating double"

@@ -44,8 +44,8 @@ def test_a_batch_counts_once_wherever_a_crash_stopped_it(spark, tmp_path, monkey
     with pytest.raises(RuntimeError):
         sink.publish_batch(spark, rows, table, 0)
     assert sink.committed_rows(spark, table, schema).count() == 0
-    (tmp_path / "table_commits").mkdir()
-    (tmp_path / "table_commits" / "batch-0.json").write_text('{"batch_id": 0, "att')  # a record cut short
+    (tmp_path / "table_commits" / "0").mkdir(parents=True)
+    (tmp_path / "table_commits" / "0" / "batch-0.json").write_text('{"batch_id": 0, "att')  # a record cut short
     monkeypatch.setattr(sink, "commit", real)
     assert sink.publish_batch(spark, rows, table, 0)
     assert not sink.publish_batch(spark, rows, table, 0)
