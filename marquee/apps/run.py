@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from marquee.apps.common import parser, save, session
 from marquee.sources.warehouse import Warehouse
-from marquee.plans import analytics, catalog_jobs, rating_jobs, recommender, sensor_jobs, warehouse
+from marquee.plans import analytics, catalog_jobs, discovery, rating_jobs, recommender, sensor_jobs, warehouse
 
-MODULES = (catalog_jobs, rating_jobs, analytics, recommender, sensor_jobs, warehouse)
+MODULES = (catalog_jobs, rating_jobs, analytics, discovery, recommender, sensor_jobs, warehouse)
 
 
 def find_job(name: str):

@@ -17,7 +17,7 @@ _BLANKS = re.compile(r"[\x00-\x20]+")
 
 
 @F.pandas_udf(StringType())
-def _spelling_key(tags: pd.Series) -> pd.Series:
+def spelling_key(tags: pd.Series) -> pd.Series:
     """What spellings of one tag have in common: lower case, composed accents, single inner blanks."""
     return tags.map(lambda tag: _BLANKS.sub(" ", unicodedata.normalize("NFC", tag.lower())).strip(" "))
 
@@ -28,7 +28,7 @@ def unify_spellings(tags: DataFrame) -> DataFrame:
     Spark has no Unicode composition, so that step runs in Python, once per
     distinct text. Only texts that change are joined back to the rows.
     """
-    spellings = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).withColumn("_key", _spelling_key("tag"))
+    spellings = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).withColumn("_key", spelling_key("tag"))
     best = spellings.groupBy("_key").agg(F.min_by("tag", F.struct(-F.col("n"), "tag")).alias("clean_tag"))
     changed = spellings.join(best, "_key").where("tag <> clean_tag").select("tag", "clean_tag")
     return tags.join(changed, "tag", "left").select(*TAGS_KEY, F.coalesce("clean_tag", "tag").alias("clean_tag"))
