@@ -1,5 +1,7 @@
 """Load movie, tag and rating CSV files into the tables that the other jobs read.
 
+Call it again with further rating files at the end to add them.
+
 Example: python -m marquee.apps.load_csv --movies movies.csv --tags tags.csv --ratings ratings.csv --out DIR
 """
 

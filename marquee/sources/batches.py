@@ -1,6 +1,6 @@
-"""A micro-batch sink on plain Parquet folders that survives a crash at any point.
+"""Tables that grow by numbered batches, on plain Parquet folders, and survive a crash at any point.
 
-Each attempt at a micro-batch writes a folder of its own,
+Streams add their micro-batches this way, and loads their files. Each attempt at a batch writes a folder of its own,
 ``<table>/batch_id=N/attempt=A``. Then one small record with the batch, the attempt
 and its row count commits it. Readers take committed attempts only, and a replay
 after a restart skips a batch only if its record is there, so every batch counts
@@ -58,16 +58,17 @@ def commit(spark: SparkSession, table: str, batch_id: int, attempt: str, n: int)
     _write_record(spark, _record(table, batch_id), batch_id=batch_id, attempt=attempt, n=n)
 
 
-def publish_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int) -> bool:
+def publish_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int, split_by: str | None = None) -> bool:
     """Write ``df`` as batch ``batch_id`` of ``table`` unless it is committed already.
 
-    Returns True when this call committed the batch.
+    Rows that differ in the column ``split_by`` go to folders of their own. Returns
+    True when this call committed the batch.
     """
     if is_committed(spark, table, batch_id):
         return False
     attempt = uuid.uuid4().hex
     folder = f"{table.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=split_by)
     commit(spark, table, batch_id, attempt, spark.read.schema(df.schema).parquet(folder).count())
     return True
 

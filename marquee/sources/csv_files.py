@@ -9,9 +9,6 @@ breaks, so one catalog or tag file is read by one task; deliver large ones in pa
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -37,51 +34,48 @@ _TAGS_CSV = StructType(
 )
 
 
+SCHEMAS = {"movies": _MOVIES_CSV, "tags": _TAGS_CSV, "ratings": _RATINGS_CSV}
+
 # Spark reads both empty fields and empty texts as NULL unless NULL has a text of its own.
 _NULL = "\x00NULL\x00"
 _FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _parsed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The typed fields of each record, with its text if a field cannot be read as ``record``."""
-    raw = StructType([StructField(field.name, StringType()) for field in schema])
-    has_text = schema != _RATINGS_CSV
-    rows = spark.read.schema(raw).options(**_FORMAT).csv(path, header=True, multiLine=has_text, nullValue=_NULL)
-    fields = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
-    unreadable = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in fields.items()))
-    record = F.when(unreadable, F.to_csv(F.struct(*fields), _FORMAT))
-    return rows.select(*(value.alias(name) for name, value in fields.items()), record.alias("record"))
+def parse_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The typed fields of each record of a 'movies', 'tags' or 'ratings' file, and ``record``.
+
+    ``record`` is NULL for readable records. Of one with an unreadable id, number or
+    time, or with a field too many or too few, it is the text as delivered.
+    """
+    schema = StructType([*SCHEMAS[kind].fields, StructField("record", StringType())])
+    options = {**_FORMAT, "columnNameOfCorruptRecord": "record", "nullValue": _NULL}
+    rows = spark.read.schema(schema).options(**options).csv(path, header=True, multiLine=kind != "ratings")
+    if "epoch" in schema.names:
+        rows = rows.withColumn("time", F.timestamp_seconds("epoch")).drop("epoch")
+    # Spark checks only fields that a job takes, so the record takes nothing, but from all of them.
+    nothing = F.substring(F.concat_ws("", *(name for name in rows.columns if name != "record")), 1, 0)
+    return rows.withColumn("record", F.concat(F.regexp_replace("record", r"[\r\n]+\z", ""), nothing))
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The readable records of a file."""
-    return _parsed(spark, path, schema).where("record is null").drop("record")
+def _readable(rows: DataFrame) -> DataFrame:
+    return rows.where("record is null").drop("record")
 
 
 def rejected_csv_records(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The records of a 'movies', 'ratings' or 'tags' file with an unreadable id, number or time, as text."""
-    schema = {"movies": _MOVIES_CSV, "ratings": _RATINGS_CSV, "tags": _TAGS_CSV}[kind]
-    return _parsed(spark, path, schema).where("record is not null").select("record")
+    """The unreadable records of a 'movies', 'ratings' or 'tags' file, as delivered."""
+    return parse_csv(spark, path, kind).where("record is not null").select("record")
 
 
 def load_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """movies.csv as a raw catalog: movieid, title, genres."""
-    return _read(spark, path, _MOVIES_CSV).select("movieid", "title", "genres")
+    return _readable(parse_csv(spark, path, "movies"))
 
 
 def load_ratings_csv(spark: SparkSession, path: str, load_batch: int = 1) -> DataFrame:
     """ratings.csv as rating-log rows tagged with the file's ``load_batch``."""
-    df = _read(spark, path, _RATINGS_CSV)
-    return df.select(
-        "userid",
-        "movieid",
-        "rating",
-        F.timestamp_seconds("epoch").alias("time"),
-        F.lit(load_batch).cast("int").alias("load_batch"),
-    )
+    return _readable(parse_csv(spark, path, "ratings")).withColumn("load_batch", F.lit(load_batch).cast("int"))
 
 
 def load_tags_csv(spark: SparkSession, path: str) -> DataFrame:
     """tags.csv as tag-log rows."""
-    df = _read(spark, path, _TAGS_CSV)
-    return df.select("userid", "movieid", "tag", F.timestamp_seconds("epoch").alias("time"))
+    return _readable(parse_csv(spark, path, "tags"))

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.paths import exists
-
 
 def write_clustered(
     df: DataFrame,
@@ -36,12 +34,6 @@ def write_clustered(
     ranged.sortWithinPartitions(*cols).write.mode(mode).parquet(path)
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier run completed that table; a part of a table fails the call."""
-    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.parquet(path)
-
-
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Incoming rows replace stored rows with the same key; new keys are added.
 

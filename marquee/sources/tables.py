@@ -6,19 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from marquee.schemas import RAW_TABLES
 from marquee.session import table_path
+from marquee.sources.batches import commits_folder, rows_after
+from marquee.sources.paths import exists
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the raw feed ``name`` (e.g. 'rating_log') from the folder ``root``.
 
     The schema is declared, never inferred; the scan stays lazy so that
-    Catalyst prunes columns and pushes filters into the Parquet reader.
+    Catalyst prunes columns and pushes filters into the Parquet reader. Of a table
+    that was loaded from CSV files, the readable records of finished loads count.
     """
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
+    path, schema = table_path(root, name), RAW_TABLES[name]
+    if exists(spark, commits_folder(path)):
+        loaded = StructType([*schema.fields, StructField("rejected", BooleanType())])
+        return rows_after(spark, path, loaded, -1).where("not rejected").drop("rejected")
+    return spark.read.schema(schema).parquet(path)
 
 
 def scan_table(

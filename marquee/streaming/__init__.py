@@ -1,5 +1,5 @@
 """Structured Streaming jobs for the temperature topic.
 
 * ``sensor_stream``: message sources, the ingest query, batch counts, running averages.
-* ``sink``: idempotent publication of each micro-batch as its own folder.
+* ``sensor_state``: jumps, silences and window averages, which remember each sensor.
 """

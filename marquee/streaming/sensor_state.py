@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from marquee.operators import sensors as sn
-from marquee.streaming.sink import committed_rows, publish_batch
+from marquee.sources.batches import committed_rows, publish_batch
 
 DEFAULT_TRIGGER = "500 milliseconds"
 # Bytes of a micro-batch, about. They bound what one task takes from a busy sensor.

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from marquee.operators import sensors as sn
 from marquee.schemas import READINGS, SENSOR_MESSAGES
 from marquee.sources.paths import is_directory
-from marquee.streaming.sink import batch_rows, commits, committed_rows, merge_batches, publish_batch, rows_after
+from marquee.sources.batches import batch_rows, commits, committed_rows, merge_batches, publish_batch, rows_after
 
 DEFAULT_TRIGGER = "500 milliseconds"
 # A backlog is taken in micro-batches of about this size; no file is left out.

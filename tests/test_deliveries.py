@@ -8,9 +8,11 @@ from marquee.apps import load_csv, run
 from marquee.operators import recommend as rc
 from marquee.operators.ratings import current_ratings, kept_ratings, rating_history
 from marquee.operators.tags import unify_spellings
-from marquee.plans import analytics, rating_jobs
+from marquee.plans import analytics, csv_load, rating_jobs
 from marquee.plans.warehouse import build_warehouse
 from marquee.schemas import RATING_LOG, RATINGS, SENSOR_MESSAGES, TAG_LOG
+from marquee.sources import batches
+from marquee.sources.tables import read_raw
 from marquee.streaming import sensor_state, sensor_stream as ss
 from tests.conftest import data_dir, ts
 
@@ -31,15 +33,39 @@ def test_csv_application_keeps_texts_and_a_rerun_adds_nothing(spark, tmp_path):
     args = ["--movies", files[0], "--tags", files[1], "--ratings", files[2], "--ratings", files[3], "--out", f"{tmp_path}/out", "--strict"]
     for _ in range(2):
         load_csv.main(args)
-        movies = spark.read.parquet(f"{tmp_path}/out/movies_raw.parquet").orderBy("movieid").collect()
+        movies = read_raw(spark, f"{tmp_path}/out", "movies_raw").orderBy("movieid").collect()
         assert [tuple(r) for r in movies] == [(1, 'Two\nlines "q" (1999)', ""), (2, "  A, \\b (2000) ", None)]
-        log = spark.read.parquet(f"{tmp_path}/out/rating_log.parquet").orderBy("load_batch").collect()
+        log = read_raw(spark, f"{tmp_path}/out", "rating_log").orderBy("load_batch").collect()
         assert [(str(r.rating), r.load_batch, r.time is None) for r in log] == [("4.5", 1, False), ("nan", 2, True)]
-        assert [r.tag for r in spark.read.parquet(f"{tmp_path}/out/tag_log.parquet").collect()] == ["good"]
-        rejects = spark.read.parquet(f"{tmp_path}/out/csv_rejects.parquet").collect()
+        assert [r.tag for r in read_raw(spark, f"{tmp_path}/out", "tag_log").collect()] == ["good"]
+        rejects = csv_load.rejected_records(spark, f"{tmp_path}/out").collect()
         assert [(r.file, r.record) for r in rejects] == [("tags", "x5,1,bad,100")]
 
 
+def test_a_later_load_adds_its_new_files_and_finishes_a_broken_one(spark, tmp_path, monkeypatch):
+    # Made-up records: a broken id between quotes, a field too many, a field too few.
+    (tmp_path / "movies.csv").write_text('movieid,title,genres\n1,A (1999),Drama\n"x2","B, ""b""\n(2000)",Drama\n')
+    (tmp_path / "tags.csv").write_text("userid,movieid,tag,time\n5,1,good,100\n5,1,bad,100,7\n")
+    for batch in (1, 2, 3):
+        (tmp_path / f"r{batch}.csv").write_text(f'userid,movieid,rating,time\n{batch},1,4.5,100\n"x5","25",4.0,1\n5,1,3.0\n')
+
+    def load(*numbers):
+        found = csv_load.load_csv_files(spark, f"{tmp_path}/movies.csv", f"{tmp_path}/tags.csv", {b: f"{tmp_path}/r{b}.csv" for b in numbers}, f"{tmp_path}/out")
+        return sorted((r.file, r.userid or 0, r.load_batch or 0) for r in found.collect())
+
+    known = [("movies", 0, 0), ("ratings", 1, 1), ("tags", 5, 0)]
+    assert load(1) == known == load(1)
+    real = batches.commit
+    monkeypatch.setattr(batches, "commit", lambda *args: 1 / 0)  # a crash before the new file counts
+    with pytest.raises(ZeroDivisionError):
+        load(1, 2)
+    monkeypatch.setattr(batches, "commit", real)
+    assert load(1, 2, 3) == sorted([*known, ("ratings", 2, 2), ("ratings", 3, 3)]) == load(3)
+    rejects = csv_load.rejected_records(spark, f"{tmp_path}/out").collect()
+    wanted = [("movies", None, '"x2","B, ""b""\n(2000)",Drama'), ("tags", None, "5,1,bad,100,7")] + [("ratings", b, text) for b in (1, 2, 3) for text in ('"x5","25",4.0,1', "5,1,3.0")]
+    assert sorted(map(tuple, rejects), key=str) == sorted(wanted, key=str)
+
+
 def test_jobs_read_stored_tables_without_deduplicating(spark, tmp_path):
     root, out = data_dir("sf0.001"), str(tmp_path / "tables")
     stored = build_warehouse(spark, root, out, num_files=2)

@@ -8,7 +8,7 @@ from marquee.operators import sensors as sn
 from marquee.operators.catalog import normalize_movies
 from marquee.sources import csv_files
 from marquee.sources.ranking_file import read_ranking_file
-from marquee.streaming import sink
+from marquee.sources import batches
 
 SENSOR = "00000000-0000-0000-0000-00000000000%d"
 
@@ -35,22 +35,22 @@ def test_a_number_too_large_for_a_double_is_rejected(spark):
 def test_a_batch_counts_once_wherever_a_crash_stopped_it(spark, tmp_path, monkeypatch):
     table, rows = str(tmp_path / "table"), spark.range(5).withColumnRenamed("id", "v")
     schema = rows.schema.add("batch_id", "long")
-    real = sink.commit
+    real = batches.commit
 
     def crash(*args):
         raise RuntimeError("made-up crash before the record")
 
-    monkeypatch.setattr(sink, "commit", crash)
+    monkeypatch.setattr(batches, "commit", crash)
     with pytest.raises(RuntimeError):
-        sink.publish_batch(spark, rows, table, 0)
-    assert sink.committed_rows(spark, table, schema).count() == 0
+        batches.publish_batch(spark, rows, table, 0)
+    assert batches.committed_rows(spark, table, schema).count() == 0
     (tmp_path / "table_commits" / "0").mkdir(parents=True)
     (tmp_path / "table_commits" / "0" / "batch-0.json").write_text('{"batch_id": 0, "att')  # a record cut short
-    monkeypatch.setattr(sink, "commit", real)
-    assert sink.publish_batch(spark, rows, table, 0)
-    assert not sink.publish_batch(spark, rows, table, 0)
-    assert sorted(r.v for r in sink.committed_rows(spark, table, schema).collect()) == list(range(5))
-    assert [(r.batch_id, r.n) for r in sink.commits(spark, table).collect()] == [(0, 5)]
+    monkeypatch.setattr(batches, "commit", real)
+    assert batches.publish_batch(spark, rows, table, 0)
+    assert not batches.publish_batch(spark, rows, table, 0)
+    assert sorted(r.v for r in batches.committed_rows(spark, table, schema).collect()) == list(range(5))
+    assert [(r.batch_id, r.n) for r in batches.commits(spark, table).collect()] == [(0, 5)]
 
 
 def test_unreadable_csv_records_are_set_aside(spark, tmp_path):

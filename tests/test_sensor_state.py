@@ -6,7 +6,8 @@ import pytest
 
 from marquee.plans import sensor_jobs
 from marquee.schemas import SENSOR_MESSAGES
-from marquee.streaming import sensor_state, sensor_stream as ss, sink
+from marquee.sources import batches
+from marquee.streaming import sensor_state, sensor_stream as ss
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -51,31 +52,31 @@ def test_stream_results_equal_a_batch_over_all_messages(spark, job, sql):
 def test_merges_keep_every_row_and_count(spark, tmp_path, monkeypatch):
     table, schema = str(tmp_path / "table"), spark.range(1).schema.add("batch_id", "long")
 
-    def add(batches):
-        for b in batches:
-            sink.publish_batch(spark, spark.range(10 * b, 10 * b + 2 + b % 2), table, b)
+    def add(numbers):
+        for b in numbers:
+            batches.publish_batch(spark, spark.range(10 * b, 10 * b + 2 + b % 2), table, b)
 
     def state():
-        return sorted(map(tuple, sink.committed_rows(spark, table, schema).collect())), sorted((r.batch_id, r.n) for r in sink.commits(spark, table).collect())
+        return sorted(map(tuple, batches.committed_rows(spark, table, schema).collect())), sorted((r.batch_id, r.n) for r in batches.commits(spark, table).collect())
 
     def files():
-        return len(sink.committed_rows(spark, table, schema).inputFiles())
+        return len(batches.committed_rows(spark, table, schema).inputFiles())
 
-    assert not sink.merge_batches(spark, table, schema)
+    assert not batches.merge_batches(spark, table, schema)
     add(range(5))
     before, many = state(), files()
-    real = sink._write_record
-    monkeypatch.setattr(sink, "_write_record", lambda *args, **fields: None)  # a crash just before the merge counts
-    sink.merge_batches(spark, table, schema)
-    assert state() == before and not sink.merges(spark, table)
-    monkeypatch.setattr(sink, "_write_record", real)
-    assert sink.merge_batches(spark, table, schema) and not sink.merge_batches(spark, table, schema)
+    real = batches._write_record
+    monkeypatch.setattr(batches, "_write_record", lambda *args, **fields: None)  # a crash just before the merge counts
+    batches.merge_batches(spark, table, schema)
+    assert state() == before and not batches.merges(spark, table)
+    monkeypatch.setattr(batches, "_write_record", real)
+    assert batches.merge_batches(spark, table, schema) and not batches.merge_batches(spark, table, schema)
     assert state() == before and files() < many
-    assert not sink.publish_batch(spark, spark.range(1), table, 4)  # the stream repeats its last batch
+    assert not batches.publish_batch(spark, spark.range(1), table, 4)  # the stream repeats its last batch
     add(range(5, 12))
     before = state()
     assert before[1] == [(b, 2 + b % 2) for b in range(12)]
-    assert sink.merge_batches(spark, table, schema) and state() == before
-    assert [(m.first, m.last) for m in sink.merges(spark, table)] == [(0, 10)]
-    replaced = {r.path for r in sink.merged_files(spark, table).collect()}
+    assert batches.merge_batches(spark, table, schema) and state() == before
+    assert [(m.first, m.last) for m in batches.merges(spark, table)] == [(0, 10)]
+    replaced = {r.path for r in batches.merged_files(spark, table).collect()}
     assert len(replaced) == 2 * 11 + 1 and f"{table}/batch_id=10" in replaced and f"{table}/batch_id=11" not in replaced
