@@ -33,11 +33,6 @@ def titles_with_tag(movies: DataFrame, tags: DataFrame, tag: str = "Oscar (Best
     return matched.where(F.col("title").isNotNull()).select("title").distinct()
 
 
-def tags_for_movie_id(tags: DataFrame, movie: DataFrame) -> DataFrame:
-    """Every tag row of the single movie in ``movie`` (at most one row, so it is broadcast)."""
-    return tags.join(F.broadcast(movie.select("movieid")), "movieid").select("tag")
-
-
 def movies_without_tags(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """Catalog movies no tag row refers to; titles may repeat across rows."""
     tagged = tags.select("movieid").distinct()

@@ -44,7 +44,7 @@ def test_tag_rows_keep_occurrences_and_exact_text(spark, tag_log):
 def test_joins(movies, ratings, tags):
     assert [r.title for r in act.titles_with_tag(movies, tags).collect()] == ["The Long Road"]
     movie = cat.movie_id_by_title(movies, "The Long Road")
-    assert act.tags_for_movie_id(tags, movie).count() == 3
+    assert act.tags_of_movie(tags, movie.first().movieid).count() == 3
     untagged = act.movies_without_tags(movies, tags)
     assert sorted(r.movieid for r in untagged.collect()) == [3, 4, 6, 7]
     tagged_in_catalog = movies.join(tags.select("movieid").distinct(), "movieid", "left_semi").count()
