@@ -111,8 +111,19 @@ def test_benchmark_passages_equal_brute_force(spark, seed):
         text = " ".join(rng.choices(vocabulary, k=rng.choice([0, 5, 40])))
         passage = rng.choice(items)[1] or ""
         docs.append((i, None if i == 7 else text + rng.choice([" ", "-", "\n"]) + passage))
+    docs += [(3, items[0][1]), (3, "clean"), (None, items[4][1] * 2), (None, "clean"), docs[8], (60, "fox " * 50)]  # ids that repeat or are missing
     found = contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found) == sorted(brute_hits(docs, items))
+    assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found), key=str) == sorted(brute_hits(docs, items), key=str)
+
+
+def test_passages_in_empty_tables_and_in_very_long_texts(spark):
+    items = spark.createDataFrame([(1, "seven " * 20), (2, "one two three")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "seven " * 100_000), (2, "two three")], DOCS)
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination(docs, items).collect()}
+    assert found == {1: (100_000, 100_000, ["1"]), 2: (2, 0, [])}
+    assert contamination(docs.limit(0), items).count() == 0
+    assert [r.n_hit for r in contamination(docs, items.where("false")).collect()] == [0, 0]
+    assert drop_contaminated(docs, items.where("false")).count() == 2
 
 
 def test_only_clean_documents_stay(spark):
