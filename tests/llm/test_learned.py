@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -181,3 +181,25 @@ def test_empty_tables_give_empty_results(spark):
         neighbours.nearest_neighbours(vectors, vectors),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_hashing_finds_most_neighbours_among_ever_fewer_candidates(spark):
+    rng = np.random.default_rng(11)
+    shares = []  # of all vectors that a query is compared with
+    for count in (400, 4000):
+        vectors = rng.normal(size=(count, 32)) + rng.normal(size=(count // 20, 32)).repeat(20, axis=0)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, span int, embedding array<float>")
+        found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10)
+        products = vectors[::20] @ vectors.T
+        products[np.arange(count // 20), np.arange(0, count, 20)] = -1
+        best = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-products, axis=1)[:, :10]) for v in row}
+        assert len(best & {(r.query_id, r.vec_id) for r in found.collect()}) >= 0.9 * len(best)
+        buckets = defaultdict(set)
+        for r in neighbours._hashed(table, 0, neighbours.TABLES).collect():
+            buckets[r.bucket, r.seconds[0]].add(r.vec_id)
+        met = defaultdict(set)
+        for r in neighbours._hashed(table.where("vec_id % 200 = 0"), neighbours.bucket_share(count), neighbours.TABLES).collect():
+            met[r.vec_id].update(*(buckets[r.bucket, second] for second in r.seconds))
+        shares.append(sum(map(len, met.values())) / len(met) / count)
+    assert shares[1] < 0.8 * shares[0]
