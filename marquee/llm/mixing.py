@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import reduce
 from heapq import heapify, heappop, heappush
 from itertools import batched
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marquee.llm.tables import stored
-from marquee.session import table_path
+from marquee.session import table_path, work_dir
 
 BLOCK_DOCS = 16
 #: Slots that the weights are rounded to: so many that rounding adds up to no block in any corpus.
@@ -28,6 +27,7 @@ PERIOD = 1 << 40
 _PLAN_ROWS = 1_000_000
 #: Documents that one task numbers, about.
 _GROUP_DOCS = 1000
+_ADDED = ("mix_block", "mix_slot", "mix_place", "mix_on_target")
 
 
 def slot_shares(weights: dict[str | None, float], period: int = 1000) -> dict[str | None, int]:
@@ -65,13 +65,28 @@ def schedule(slots: dict[str | None, int], blocks: dict[str | None, int] | None
         slot += 1
 
 
+def _plan(spark: SparkSession, slots: dict[str | None, int], blocks: dict[str | None, int]) -> tuple[DataFrame, dict[str | None, int]]:
+    """The schedule as one table (_source, _turn, _slot), and the slot of each source's last block."""
+    path, ends, schema = work_dir(spark, "mix-plan"), {}, "_source string, _turn long, _slot long"
+    spark.createDataFrame([], schema).write.parquet(path)
+    for part in batched(schedule(slots, blocks), _PLAN_ROWS):
+        ends.update((source, slot) for source, _, slot in part)
+        columns = [pa.array([source for source, _, _ in part], pa.string()), *(pa.array(array("q", [row[k] for row in part])) for k in (1, 2))]
+        spark.createDataFrame(pa.table(columns, ["_source", "_turn", "_slot"])).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path), ends
+
+
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block_docs: int = BLOCK_DOCS, period: int = PERIOD) -> DataFrame:
     """Give every document a place in the mix; sorting by slot and place gives the mixed order.
 
     Adds to the columns of ``docs``: mix_block (number of the block in its source),
     mix_slot, mix_place (position in the block) and mix_on_target, which is true as
     long as no source has run out. After that the others go on by their schedule, so
-    no document is left out or repeated.
+    no document is left out or repeated. These columns replace those of the same name.
+
+    ``block_docs`` is the caller's choice: sources keep to their weights to within one
+    block, and the driver plans every block, some 500,000 a second. For billions of
+    documents take larger blocks.
 
     Without ``weights`` a source weighs the square root of its number of documents,
     which keeps a dominant source from drowning the rest. Sources that ``weights``
@@ -82,15 +97,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     weights = {s: counts[s] ** 0.5 for s in sorted(counts, key=str)} if weights is None else {s: w for s, w in weights.items() if s in counts}
     if missing := counts.keys() - weights.keys():
         raise ValueError(f"no weight for the sources {sorted(map(str, missing))}")
-    spark = docs.sparkSession
     slots = slot_shares(weights, period) if counts else {}
-    ends: dict[str | None, int] = {}  # slot of each source's first block that is not full
-    plans = [spark.createDataFrame([], "_source string, _turn long, _slot long")]
-    for part in batched(schedule(slots, {s: counts[s] // block_docs + 1 for s in slots}), _PLAN_ROWS):
-        ends.update((source, slot) for source, _, slot in part)
-        columns = [pa.array([source for source, _, _ in part], pa.string()), *(pa.array(array("q", [row[k] for row in part])) for k in (1, 2))]
-        plans.append(stored(spark.createDataFrame(pa.table(columns, ["_source", "_turn", "_slot"])), "mix-plan"))
-    turns = reduce(DataFrame.union, plans[1:] or plans)
+    turns, ends = _plan(docs.sparkSession, slots, {s: counts[s] // block_docs + 1 for s in slots})
 
     # Numbers within a source come from many small groups and their offsets, so
     # no task sees a whole source.
@@ -107,7 +115,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     number = F.col("_before") + F.col("_inner")
     placed = numbered.withColumns({"mix_block": F.floor(number / block_docs), "mix_place": (number % block_docs).cast("int")})
     placed = placed.join(turns, F.col("source").eqNullSafe(F.col("_source")) & (F.col("mix_block") == F.col("_turn")))
-    return placed.withColumn("mix_slot", F.col("_slot")).select(*(F.col("_row")[c].alias(c) for c in docs.columns if not c.startswith("mix_")), "mix_block", "mix_slot", "mix_place", (F.col("_slot") < min(ends.values(), default=0)).alias("mix_on_target"))
+    return placed.withColumn("mix_slot", F.col("_slot")).select(*(F.col("_row")[c].alias(c) for c in docs.columns if c not in _ADDED), *_ADDED[:3], (F.col("_slot") < min(ends.values(), default=0)).alias(_ADDED[3]))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, place: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Packed token ids give every text back, and the mix keeps to its weights."""
 
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -93,3 +94,16 @@ def test_mix_keeps_all_rows_and_follows_the_weights(spark):
     for end in range(0, len(target), 10):
         assert abs(target[:end].count("big") - end / 2) <= 10
     assert in_mixed_order(docs).columns == docs.columns and in_mixed_order(docs).count() == 4001
+
+
+def test_other_columns_stay_whatever_their_names(spark):
+    docs = spark.createDataFrame([(i, "a", i + 0.5, -1) for i in range(40)], "doc_id long, source string, mix_weight double, mix_slot int")
+    mixed = mix_sources(docs)
+    assert mixed.columns == ["doc_id", "source", "mix_weight", "mix_block", "mix_slot", "mix_place", "mix_on_target"]
+    assert all(r.mix_weight == r.doc_id + 0.5 and r.mix_slot >= 0 for r in mixed.collect())
+
+
+def test_two_million_blocks_are_planned_within_seconds():
+    began, slots = time.monotonic(), slot_shares({str(i): i + 1 for i in range(6)})
+    assert sum(1 for _ in schedule(slots, dict.fromkeys(slots, 333_334))) == 2_000_004
+    assert time.monotonic() - began < 60
