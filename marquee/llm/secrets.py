@@ -4,8 +4,9 @@ Three patterns find credentials that are assigned to a telling name, access keys
 and long hexadecimal strings. From what they find, a probabilistic automaton is
 learned for each kind: a prefix tree of the strings whose states are merged while
 their continuations are statistically compatible. Every other long string is then
-scored by how much likelier an automaton makes it than ordinary text does, which
-also finds credentials without a name next to them.
+scored by how much likelier an automaton makes it than ordinary strings are, which
+also finds credentials without a name next to them. Ordinary strings are words,
+numbers and signs joined together, such as dates, paths, constants and identifiers.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from marquee.session import table_path
 KINDS = ("assign", "access", "hex")
 #: Strings of each kind that an automaton is learned from, at most.
 SAMPLE_PER_KIND = 500
-#: Mean log-likelihood gain over ordinary text, per character, of a further credential.
-MIN_GAIN = 0.7
-#: Characters that are counted in ordinary text: all visible ASCII ones.
-_VISIBLE = range(33, 127)
+#: A kind with fewer examples gets no automaton; its known form is found all the same.
+LEAST_EXAMPLES = 10
+#: Characters that an automaton learns from one credential, from its beginning.
+LEARNED_LENGTH = 200
+#: Mean log-likelihood gain over ordinary strings, per character, of a further credential.
+MIN_GAIN = 0.25
 _ALPHA = 0.01
 _UNSEEN = 1e-3
 _PATTERNS = (
@@ -38,6 +41,11 @@ _PATTERNS = (
 )
 _LEAST = (6, 20, 24)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_PARTS = re.compile(r"([A-Za-z]+)|([0-9]+)|.")
+_UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+#: Place of a byte among the letters, upper case as lower; 0 for all others.
+_LETTER = np.zeros(256, np.int64)
+_LETTER[97:123] = _LETTER[65:91] = np.arange(1, 27)
 
 
 def known_credentials(text: str) -> list[tuple[int, int, int, str]]:
@@ -114,19 +122,45 @@ class Automaton:
         return total
 
 
+def letter_pairs(text: np.ndarray) -> np.ndarray:
+    """How often each letter follows each other or begins a word: 27 x 27 counts, flat, of UTF-8 bytes."""
+    places = _LETTER[np.append(np.uint8(32), text)]
+    return np.bincount(27 * places[:-1] + places[1:], minlength=27 * 27)
+
+
+class OrdinaryStrings:
+    """How likely strings of words, numbers and signs are, by the letter pairs of ordinary text."""
+
+    def __init__(self, pairs: np.ndarray) -> None:
+        counts = pairs.reshape(27, 27)[:, 1:] + 0.5
+        # Names and foreign words hold other pairs, so every letter keeps a fair chance.
+        self.follows = np.log(0.5 * counts / counts.sum(axis=1, keepdims=True) + 0.5 / 26)
+
+    def log_chance(self, string: str) -> float:
+        if _UUID.fullmatch(string):
+            return -32 * log(16)
+        total = 0.0
+        for part in _PARTS.finditer(string):
+            total -= log(3)  # a word, a number or a sign
+            if part[1]:
+                places = _LETTER[np.frombuffer(part[1].encode(), np.uint8)]
+                total += float(self.follows[np.append(0, places[:-1]), places - 1].sum())
+                total -= log(3) if part[1].islower() or part[1].isupper() or part[1].istitle() else log(2) * len(part[1])
+            else:
+                total -= log(10) * len(part[0]) if part[2] else log(4)
+        return total
+
+
 class CredentialModel:
-    """Automata of the known kinds and the character frequencies of ordinary text."""
+    """Automata of the known kinds, and the ordinary strings that they must outdo."""
 
-    def __init__(self, credentials: dict[int, list[str]], ordinary: dict[str, int]) -> None:
-        self.automata = [Automaton(strings) for _, strings in sorted(credentials.items()) if len(strings) >= 10]
-        letters = Counter(ordinary)
-        total = letters.total() + 64
-        self.usual = {c: log((letters[c] + 1) / total) for c in map(chr, _VISIBLE)}
+    def __init__(self, credentials: dict[int, list[str]], pairs: np.ndarray) -> None:
+        self.automata = [Automaton(strings) for _, strings in sorted(credentials.items()) if len(strings) >= LEAST_EXAMPLES]
+        self.ordinary = OrdinaryStrings(pairs)
 
     def looks_secret(self, string: str) -> bool:
-        # Ordinary text is made of words, but also of plain numbers.
-        usual = -log(10) * len(string) if string.isdigit() else sum(self.usual[c] for c in string)
-        return any(a.log_chance(string) - usual >= MIN_GAIN * len(string) for a in self.automata)
+        least = self.ordinary.log_chance(string) + MIN_GAIN * len(string) if self.automata else 0
+        return any(a.log_chance(string) >= least for a in self.automata)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -136,33 +170,37 @@ def _texts(docs: DataFrame) -> DataFrame:
 def learn_credentials(docs: DataFrame, per_kind: int = SAMPLE_PER_KIND) -> CredentialModel:
     """Learn the automata from a bounded sample of distinct known credentials of each kind.
 
-    The characters of ordinary text are counted in all texts, outside their known credentials.
+    The letter pairs of ordinary text are counted in all texts, outside their known credentials.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: dict[tuple[int, str], int] = {}
             data, offsets = text_buffers(batch.column(1))
-            seen = np.bincount(data[offsets[0] : offsets[-1]], minlength=256)
+            seen = letter_pairs(data[offsets[0] : offsets[-1]])
             for text in batch.column(1):
-                text, passed = text.as_py() or "", 0
+                text, passed, rest = text.as_py() or "", 0, []
                 for start, kind, end, value in known_credentials(text):
-                    if len(value) <= 200:
-                        rows[kind, value] = 1
-                    if end > passed:  # they may overlap
-                        seen -= np.bincount(np.frombuffer(text[max(start, passed) : end].encode(), np.uint8), minlength=256)
-                        passed = end
-            rows.update({(-1, chr(c)): int(seen[c]) for c in _VISIBLE if seen[c]})
+                    rows[kind, value[:LEARNED_LENGTH]] = 1
+                    rest.append(text[passed:start])  # nothing if they overlap
+                    passed = max(passed, end)
+                if passed:
+                    whole, rest = (np.frombuffer(part.encode(), np.uint8) for part in (text, "\n".join([*rest, text[passed:]])))
+                    seen += letter_pairs(rest) - letter_pairs(whole)
+            rows.update({(-1, str(pair)): int(seen[pair]) for pair in np.flatnonzero(seen)})
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array([v for _, v in rows], pa.string()), pa.array(list(rows.values()), pa.int64())], ["kind", "value", "n"])
 
     found = _texts(docs).mapInArrow(run, "kind int, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
     # The smallest hashes are an even draw, of which each task passes on its own smallest only.
     first = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample: dict[int, dict[str, int]] = {}
-    for row in found.withColumn("place", first).where(F.col("place") <= max(per_kind, len(_VISIBLE))).orderBy("kind", "place").collect():
-        sample.setdefault(row.kind, {})[row.value] = row.n
-    ordinary = sample.pop(-1, {})
-    return CredentialModel({kind: list(values)[:per_kind] for kind, values in sample.items()}, ordinary)
+    sample: dict[int, list[str]] = {}
+    pairs = np.zeros(27 * 27, np.int64)
+    for row in found.withColumn("place", first).where(F.col("place") <= max(per_kind, len(pairs))).orderBy("kind", "place").collect():
+        if row.kind < 0:
+            pairs[int(row.value)] = row.n
+        elif row.place <= per_kind:
+            sample.setdefault(row.kind, []).append(row.value)
+    return CredentialModel(sample, pairs)
 
 
 def find_credentials(docs: DataFrame, model: CredentialModel) -> DataFrame:
