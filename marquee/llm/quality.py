@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marquee.llm.tables import labelled_sample
+from marquee.llm.tables import labelled_sample, stored
 from marquee.llm.words import NOT_SPACE, per_document, split_words, text_buffers
 from marquee.session import table_path
 
@@ -175,7 +175,7 @@ def learn_quality(docs: DataFrame, per_pattern: int = SAMPLE_PER_PATTERN) -> np.
 
     There are at most 3 ** len(RULES) patterns, so their counts fit on the driver.
     """
-    votes = vote(docs)
+    votes = stored(vote(docs), "quality-votes")
     seen = votes.groupBy("pattern").count().toArrow()
     patterns, counts = (seen.column(k).to_numpy() for k in (0, 1))
     chance, _ = weigh_rules(patterns, counts)

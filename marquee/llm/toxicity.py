@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.llm.tables import labelled_sample, text_remainder
 from marquee.llm.words import LETTERS, Words, per_document, split_words, text_buffers
@@ -103,6 +103,11 @@ def fit_toxicity(texts: list[str | None], labels: list[int], importance: dict[in
     return model
 
 
+def _lower() -> Column:
+    """The text in lower case, each character in its place; only this capital would become two."""
+    return F.lower(F.translate("text", "\u0130", "i"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Toxicity of each text: doc_id, score and sentences.
 
@@ -134,7 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0)[words.rows], pa.array(score), listed], ["doc_id", "score", "sentences"])
 
     schema = "doc_id long, score double, sentences array<struct<start:int,end:int,score:double>>"
-    return docs.select(F.col("doc_id").cast("long"), F.lower("text")).mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), _lower()).mapInArrow(run, schema)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
@@ -142,7 +147,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_P
     labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     sample = labelled_sample(labels, "toxic", per_label)
-    rows = docs.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(sample), "doc_id").collect()
+    rows = docs.select("doc_id", _lower().alias("text")).join(F.broadcast(sample), "doc_id").collect()
     if not rows:
         return ToxicityModel(np.zeros(1 << _WORD_BITS), 0.0)
     drawn = {label: sum(r.toxic == label for r in rows) for label in sizes}

@@ -39,7 +39,8 @@ def test_offending_sentences_are_located(spark):
         parts = [sentence(rng, "xx") for _ in range(5)]
         if i % 4 == 0:
             parts[i % 5] = parts[i % 5].replace(" ", " gnarfle ", 1)  # an insult made up for this test
-        rows.append((i, " ".join(parts), "xx", "s", ""))
+        start = "İ" * 10 + ". " if i >= 300 else ""  # lower-casing this letter makes it longer
+        rows.append((i, start + " ".join(parts), "xx", "s", ""))
         labels.append((i, int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, DOCS)
     model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels[:300], "doc_id long, toxic int"))
@@ -47,7 +48,7 @@ def test_offending_sentences_are_located(spark):
     texts = {r[0]: r[1] for r in rows}
     for i, row in found.items():
         assert (row.score >= 0.3) == (i % 4 == 0)
-        assert ["gnarfle" in texts[i][s.start : s.end] for s in row.sentences] == [True] * (i % 4 == 0)
+        assert ["gnarfle" in texts[i][s.start : s.end] and texts[i][s.start].isupper() for s in row.sentences] == [True] * (i % 4 == 0)
 
 
 def test_secrets_of_known_and_similar_form(spark):
