@@ -25,8 +25,8 @@ def test_sensor_averages_app(spark, tmp_path):
     assert spark.read.parquet(out).count() > 0
 
 
-def test_ingest_app_processes_a_message_table_and_stops(spark, tmp_path):
-    from marquee.apps import ingest_sensor_stream
+def test_ingest_app_processes_a_message_table_and_stops(spark, tmp_path, capsys):
+    from marquee.apps import ingest_sensor_stream, merge_readings
     from marquee.streaming import sensor_stream as ss
 
     table = os.path.join(data_dir("sf0.001"), "sensor_messages.parquet")
@@ -34,6 +34,9 @@ def test_ingest_app_processes_a_message_table_and_stops(spark, tmp_path):
     ingest_sensor_stream.main(["--tables", table, "--out", out, "--available-now"])
     stored = ss.stored_readings(spark, ss.SensorTables.under(out))
     assert stored.count() > 0 and stored.select("reading_id").distinct().count() == stored.count()
+    merge_readings.main(["--out", out, "--replaced", str(tmp_path / "replaced")])
+    assert capsys.readouterr().out == "nothing to merge\n"  # the newest micro-batch is never merged
+    assert spark.read.parquet(str(tmp_path / "replaced")).count() == 0
 
 
 def test_run_prints_stored_table_paths(capsys, tmp_path):
