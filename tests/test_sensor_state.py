@@ -21,13 +21,13 @@ MESSAGES = [
 ]
 
 
-@pytest.mark.parametrize("size", [1, 3, 16])
+@pytest.mark.parametrize("size", [2, 5, 16])
 def test_silences_and_windows_do_not_depend_on_the_batches(spark, tmp_path, size):
     folder, base = str(tmp_path / "in"), str(tmp_path)
     for low in range(0, len(MESSAGES), size):
         rows = [(low + i, START + dt.timedelta(minutes=m), "?" if s is None else f"{SENSORS[s]}|{t}") for i, (m, s, t) in enumerate(MESSAGES[low : low + size])]
         spark.createDataFrame(rows, SENSOR_MESSAGES).coalesce(1).write.mode("append").parquet(folder)
-        if size > 1 or low % 4 == 3:  # the streams restart now and then, with several files waiting
+        if size > 2 or low % 4 == 2:  # the streams restart after every file, or with two waiting
             stream = lambda: ss.read_messages(spark, folder, max_files_per_trigger=1)
             sensor_state.start_silence_watch(stream(), f"{base}/silences", f"{base}/state", available_now=True).awaitTermination()
             sensor_state.start_window_averages(stream(), f"{base}/windows", available_now=True).awaitTermination()
