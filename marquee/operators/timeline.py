@@ -27,18 +27,19 @@ def rating_when_tagged(log: DataFrame, tags: DataFrame) -> DataFrame:
     return found.select(*TAGS_KEY, "held.rating", "held.rated_at")
 
 
-def rating_sessions(ratings: DataFrame, pause: str = "30 minutes") -> DataFrame:
+def rating_sessions(ratings: DataFrame, pause: str = "30 minutes", parts: int = 200) -> DataFrame:
     """Each user's ratings in sittings: a pause of ``pause`` or more ends one. Ratings without a time are left out.
 
     Sittings are first found within days, so a user with very many ratings is spread
-    over many tasks; those that touch across midnight are then joined.
+    over many tasks; those that touch across midnight are then joined. Tasks hold what
+    they sort in memory, so ``parts`` should grow with the ratings.
     """
-    day = F.date_trunc("day", "time").alias("day")
-    within = ratings.where(F.col("time").isNotNull()).groupBy("userid", day, F.session_window("time", pause))
-    parts = within.agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    timed = ratings.where(F.col("time").isNotNull()).withColumn("day", F.date_trunc("day", "time")).repartition(parts, "userid", "day")
+    within = timed.groupBy("userid", "day", F.session_window("time", pause))
+    sittings = within.agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     in_order = Window.partitionBy("userid").orderBy("start")
     begins = F.col("start") >= F.lag("end").over(in_order) + F.expr(f"INTERVAL '{pause}'")
-    numbered = parts.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int")).withColumn("session", F.sum("begins").over(in_order))
+    numbered = sittings.repartition(parts, "userid").withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int")).withColumn("session", F.sum("begins").over(in_order))
     return numbered.groupBy("userid", "session").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),

@@ -35,8 +35,9 @@ RATING_WHEN_TAGGED_SQL = with_ctes(TAGS_CTE) + f"""SELECT userid, movieid, tag,
 
 
 def rating_sessions(spark: SparkSession, root: str, pause: str = "30 minutes") -> DataFrame:
-    """Each user's current ratings in sittings, which a pause ends."""
-    return tl.rating_sessions(inputs.ratings(spark, root), pause)
+    """Each user's current ratings in sittings, which a pause ends. A task gets about a million ratings at most."""
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), inputs.raters(spark, root).count() // 1_000_000)
+    return tl.rating_sessions(inputs.ratings(spark, root), pause, parts)
 
 
 RATING_SESSIONS_SQL = with_ctes(RATINGS_CTE) + """, marked AS (

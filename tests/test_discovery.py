@@ -85,3 +85,12 @@ def test_sketches_of_any_files_count_raters_once(spark, tmp_path):
         exact = duckdb_rows(root, f"SELECT movieid, count(DISTINCT userid) AS n FROM rating_log WHERE {discovery.VALID_RATING} AND load_batch BETWEEN {first or 0} AND {last or 99} GROUP BY movieid")
         exact = dict(zip(exact["movieid"], exact["n"]))
         assert found.keys() == exact.keys() and all(abs(found[m] - n) <= max(1, 0.06 * n) for m, n in exact.items())
+
+
+def test_sessions_are_the_same_in_any_number_of_parts(spark):
+    from marquee.operators.timeline import rating_sessions
+
+    at = "timestamp'2020-01-01 23:50:00' + make_interval(0, 0, 0, 0, 0, {})"
+    rows = spark.range(40).selectExpr("id % 4 AS userid", "id AS movieid", "3.0D AS rating", at.format("cast(id * 7 AS int)") + " AS time")
+    found = [sorted(map(str, rating_sessions(rows, parts=parts).collect())) for parts in (1, 7)]
+    assert found[0] == found[1] and len(found[0]) == 4
