liked_together: count likes in one pass over the ratings

Symptom: liked_together read the rating log four times and removed replaced ratings anew for the counts, the number of fans and the number of users.
Evidence: the plan had four scans of the log with different pushed filters, so no shuffle could be reused; 32.0 million rows were read from a log of 8 million.
Fix: one window per user marks the fans' likes and one like of each user. The counts per movie are checkpointed, and both totals come from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 566 s, shuffle 2.85 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 0.87 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3147 -> 2038 s, shuffle 18.37 -> 10.52 GB, spill 0.00 -> 0.00 GB, read 21.50 -> 5.21 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 742 -> 705 MB; with hot keys, at 1 GB of input CPU 791 -> 515 s, shuffle 2.19 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 0.88 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import half_stars
+from marquee.session import ensure_checkpoint_dir
 
 
 def ratings_of_user(ratings: DataFrame, userid: int = 65157) -> DataFrame:
@@ -250,17 +251,26 @@ def user_genre_profile(movies: DataFrame, ratings: DataFrame, min_ratings: int =
 def liked_together(movies: DataFrame, ratings: DataFrame, movieid: int = 318, center: float = 2.5) -> DataFrame:
     """Catalog movies that fans of one movie like, and how much more often than users in general.
 
-    A user likes a movie rated above ``center``. Likes are counted per movie
-    before the catalog is joined, so a movie that very many users like is one row
-    per task by then.
+    A user likes a movie rated above ``center``. One pass over the ratings marks the
+    fans' likes and one like of each user, and leaves one row per movie. These few
+    rows are checkpointed, since the numbers of fans and users come from them as
+    well. A user holds one rating per movie, so nobody has more likes than there are movies.
     """
+    ensure_checkpoint_dir(ratings.sparkSession)
     likes = ratings.where(F.col("rating") > F.lit(center)).select("userid", "movieid")
-    fans = likes.where(F.col("movieid") == F.lit(movieid)).select("userid", F.lit(True).alias("_fan"))
-    counts = likes.join(fans, "userid", "left").groupBy("movieid").agg(
-        F.count("_fan").alias("n_both"), F.count(F.lit(1)).alias("n_likes")
+    by_user = Window.partitionBy("userid").orderBy("movieid")
+    all_likes = by_user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.col("userid").isNotNull()
+    marked = likes.select(
+        "movieid",
+        (known & F.max(F.col("movieid") == F.lit(movieid)).over(all_likes)).alias("_fan"),
+        (known & (F.row_number().over(by_user) == 1)).alias("_first"),
     )
-    n_fans = fans.agg(F.count("userid")).scalar()
-    n_users = likes.agg(F.count_distinct("userid")).scalar()
+    counts = marked.groupBy("movieid").agg(
+        F.count_if("_fan").alias("n_both"), F.count(F.lit(1)).alias("n_likes"), F.count_if("_first").alias("_users")
+    ).checkpoint()
+    n_fans = counts.where(F.col("movieid") == F.lit(movieid)).agg(F.max("n_both")).scalar()
+    n_users = counts.agg(F.sum("_users")).scalar()
     liked = counts.where((F.col("n_both") > 0) & (F.col("movieid") != F.lit(movieid))).select(
         "movieid", "n_both", "n_likes", ((F.col("n_both") / n_fans) / (F.col("n_likes") / n_users)).alias("lift")
     )

@@ -174,3 +174,12 @@ def test_user_genre_profile(movies, ratings):
     assert rows[(1, "Docudrama")] == (1, 5.0)
     assert (3, "Drama") in rows and all(u != 3 or g in ("Drama", "Crime") for u, g in rows)
     assert set(act.user_genre_profile(movies, ratings, 2).select("userid", "genre").collect()) == {(1, "Drama"), (2, "Drama")}
+
+
+def test_liked_together_counts_unknown_users_as_likes_only(spark, movies):
+    pairs = [(1, 1), (1, 2), (1, 99), (2, 1), (2, 2), (2, 3), (3, 2), (4, 99), (5, None), (None, 1), (None, 2), (None, 4)]
+    ratings = spark.createDataFrame([(u, m, 4.0) for u, m in pairs] + [(3, 1, 2.5), (6, 5, 1.0)], "userid long, movieid long, rating double")
+    found = [(r.movieid, r.n_both, r.n_likes, r.lift) for r in act.liked_together(movies, ratings, 1).collect()]
+    assert found == [(2, 2, 4, pytest.approx((2 / 2) / (4 / 5))), (3, 1, 1, pytest.approx((1 / 2) / (1 / 5)))]
+    assert [r.movieid for r in act.liked_together(movies, ratings, 99).collect()] == [1, 2]  # not in the catalog itself
+    assert act.liked_together(movies, ratings, 5).count() == act.liked_together(movies, ratings.limit(0), 1).count() == 0

@@ -62,3 +62,8 @@ def test_existence_questions_skip_the_tag_dedupe(spark, root):
     text = plan(analytics.active_user_count(spark, root))
     assert "hashpartitioning(userid" in text
     assert re.search(r"hashpartitioning\([^)]*tag#", text) is None
+
+
+def test_liked_together_keeps_its_counts_instead_of_reading_the_ratings_again(spark, root):
+    found = analytics.liked_together(spark, root)
+    assert found.count() > 0 and "FileScan parquet [userid" not in plan(found)
